@@ -14,8 +14,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import reports
-from skyledger.session import use_utc
+from skyledger.operators import integrity, reports
+from skyledger.operators import procedures as P
+from skyledger.plans import bulk
+from skyledger.session import new_run_dir, use_utc
+from skyledger.sources.catalog import BOOKING_TABLES
 from skyledger.sources.tables import read_table
 
 # Clock used by the bulk procedures when they stamp rows and test expiry dates.
@@ -85,3 +88,118 @@ def upcoming_flights_by_period(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     ranges = reports.calendar_ranges(spark, *PERIOD_YEARS)
     return reports.flights_by_period(_t(spark, root, "flight"), ranges)
+
+
+# ----------------------------------------------------------------------------- integrity
+
+ALL_TABLES = list(BOOKING_TABLES)
+DATA_TABLES = [n for n in ALL_TABLES if n != "procedure_call"]
+
+
+def _specs(names) -> dict:
+    return {n: BOOKING_TABLES[n] for n in names}
+
+
+def _tables(spark: SparkSession, root: str, names) -> dict:
+    return {n: _t(spark, root, n) for n in names}
+
+
+def _with_required(specs: dict) -> dict:
+    return {n: s for n, s in specs.items() if s.required}
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns left empty, per table, column and row id."""
+    use_utc(spark)
+    specs = _with_required(_specs(DATA_TABLES))
+    return integrity.check_not_null(_tables(spark, root, specs), specs)
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that are null or repeated, in every table."""
+    use_utc(spark)
+    specs = _specs(ALL_TABLES)
+    return integrity.check_primary_key(_tables(spark, root, specs), specs)
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Emails and discount codes used by more than one row."""
+    use_utc(spark)
+    specs = {n: s for n, s in _specs(DATA_TABLES).items() if s.unique}
+    return integrity.check_unique(_tables(spark, root, specs), specs)
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """References to customers, flights and orders that do not exist."""
+    use_utc(spark)
+    specs = {n: s for n, s in _specs(DATA_TABLES).items() if s.foreign_keys}
+    parents = {fk.parent for s in specs.values() for fk in s.foreign_keys}
+    return integrity.check_foreign_key(_tables(spark, root, set(specs) | parents), specs)
+
+
+def check_predicate(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings outside 1-5 and discount percentages outside 0-100."""
+    use_utc(spark)
+    specs = {n: s for n, s in _specs(DATA_TABLES).items() if s.checks}
+    return integrity.check_predicate(_tables(spark, root, specs), specs)
+
+
+def check_length(spark: SparkSession, root: str) -> DataFrame:
+    """Text values over their column's character limit."""
+    use_utc(spark)
+    specs = {n: s for n, s in _specs(DATA_TABLES).items() if s.lengths}
+    return integrity.check_length(_tables(spark, root, specs), specs)
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of every rule over every booking table."""
+    use_utc(spark)
+    specs = _specs(ALL_TABLES)
+    return integrity.integrity_audit(_tables(spark, root, specs), specs)
+
+
+# ----------------------------------------------------------------------------- bulk procedures
+
+def _publish(spark: SparkSession, root: str, procedure: str, checked: bool = False) -> dict:
+    use_utc(spark)
+    return bulk.publish_procedure(spark, root, new_run_dir(spark, procedure), procedure, REPLAY_NOW, checked)
+
+
+def update_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Orders after every status-change call of the request log."""
+    return _publish(spark, root, P.UPDATE_ORDER_STATUS)["booking_order"]
+
+
+def update_available_seats(spark: SparkSession, root: str) -> DataFrame:
+    """Flights after every seat-change call (no lower limit)."""
+    return _publish(spark, root, P.UPDATE_AVAILABLE_SEATS)["flight"]
+
+
+def update_available_seats_checked(spark: SparkSession, root: str) -> DataFrame:
+    """Flights after every seat-change call, refusing calls that leave 0 seats or fewer."""
+    return _publish(spark, root, P.UPDATE_AVAILABLE_SEATS, checked=True)["flight"]
+
+
+def apply_discount(spark: SparkSession, root: str) -> DataFrame:
+    """Orders after every discount call, compounding and rounding per call."""
+    return _publish(spark, root, P.APPLY_DISCOUNT)["booking_order"]
+
+
+def discount_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows written by the discount job."""
+    return _publish(spark, root, P.APPLY_DISCOUNT)["audit"]
+
+
+def discount_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Discount calls that were refused, with the reason."""
+    return _publish(spark, root, P.APPLY_DISCOUNT)["rejections"]
+
+
+def add_maintenance_log(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance entries appended by the maintenance requests."""
+    return _publish(spark, root, P.ADD_MAINTENANCE_LOG)["maintenance_log_new_rows"]
+
+
+def record_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """Feedback entries appended by the feedback calls."""
+    return _publish(spark, root, P.RECORD_FEEDBACK)["customer_feedback_new_rows"]

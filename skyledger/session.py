@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a booking job relies on.  Booking timestamps are UTC instants and
 # calendar logic (months, quarters) must be evaluated in UTC.
@@ -63,3 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/skyledger/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint root and continue from the written copy.
+
+    Used where several outputs derive from one expensive intermediate result:
+    they then agree by construction, the work is done once, and a lost
+    executor costs a re-read instead of a recomputation of the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
