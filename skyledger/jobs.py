@@ -14,12 +14,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import integrity, reports
+from skyledger.operators import calls, compare, evolution, integrity, reports
 from skyledger.operators import procedures as P
-from skyledger.plans import bulk
+from skyledger.plans import bulk, ingest, migrate, replay
 from skyledger.session import new_run_dir, use_utc
 from skyledger.sources.catalog import BOOKING_TABLES
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_table, stream_path, table_path, write_table
+from skyledger.streaming import calls as stream_calls
+from skyledger.streaming import summaries
 
 # Clock used by the bulk procedures when they stamp rows and test expiry dates.
 REPLAY_NOW = datetime(2025, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -203,3 +205,135 @@ def add_maintenance_log(spark: SparkSession, root: str) -> DataFrame:
 def record_feedback(spark: SparkSession, root: str) -> DataFrame:
     """Feedback entries appended by the feedback calls."""
     return _publish(spark, root, P.RECORD_FEEDBACK)["customer_feedback_new_rows"]
+
+
+# ----------------------------------------------------------------------------- log replay and comparison
+
+def dedupe_call_log(spark: SparkSession, root: str) -> DataFrame:
+    """The request log with each redelivered call kept once, written to a new folder."""
+    use_utc(spark)
+    out = new_run_dir(spark, "dedupe_call_log")
+    path = write_table(calls.dedupe_call_log(_t(spark, root, "procedure_call")), out, "procedure_call",
+                       sources=[table_path(root, "procedure_call")])
+    return spark.read.parquet(path)
+
+
+def replay_call_log(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the whole request log onto the booking tables; per-procedure call statistics."""
+    use_utc(spark)
+    return replay.replay_call_log(spark, root, new_run_dir(spark, "replay_call_log"), REPLAY_NOW)
+
+
+def dry_run_calls(spark: SparkSession, root: str) -> DataFrame:
+    """What each procedure's calls would do, and why calls would be refused; writes nothing."""
+    use_utc(spark)
+    tables = _tables(spark, root, replay.REPLAYED_TABLES + replay.LOOKUP_TABLES)
+    return replay.dry_run(tables, _t(spark, root, "procedure_call"), REPLAY_NOW)
+
+
+def _discounted_orders(spark: SparkSession, root: str) -> DataFrame:
+    return P.apply_discount(_t(spark, root, "booking_order"), _t(spark, root, "discount_code"),
+                            _t(spark, root, "procedure_call"), _t(spark, root, "order_audit_log"),
+                            REPLAY_NOW).table
+
+
+def table_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Orders added, removed or changed by the discount job, with both row images."""
+    use_utc(spark)
+    return compare.table_drift(_t(spark, root, "booking_order"), _discounted_orders(spark, root), "order_id")
+
+
+def undo_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Restore the order table from its discounted version and the recorded drift."""
+    use_utc(spark)
+    out = new_run_dir(spark, "undo_changes")
+    orders = _t(spark, root, "booking_order")
+    sources = [table_path(root, "booking_order")]
+    after_path = write_table(_discounted_orders(spark, root), out, "booking_order_after", sources=sources)
+    after = spark.read.parquet(after_path)
+    diff_path = write_table(compare.table_drift(orders, after, "order_id"), out, "booking_order_drift",
+                            sources=sources)
+    return compare.undo_changes(after, spark.read.parquet(diff_path), "order_id")
+
+
+def change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and values the replay of the request log changes, per table and column."""
+    use_utc(spark)
+    out = new_run_dir(spark, "change_report")
+    replay.replay_call_log(spark, root, out, REPLAY_NOW)
+    before = _tables(spark, root, replay.REPLAYED_TABLES)
+    return compare.change_report(before, replay.replayed_tables(spark, out))
+
+
+# ----------------------------------------------------------------------------- schema changes and loading
+
+def create_promotion_table(spark: SparkSession, root: str) -> DataFrame:
+    """Create the promotions table from the promotion rows that satisfy its rules."""
+    use_utc(spark)
+    env = new_run_dir(spark, "create_promotion_table")
+    migrate._create_promotions(spark, root, env)
+    return spark.read.parquet(table_path(env, "promotions"))
+
+
+def add_join_date_column(spark: SparkSession, root: str) -> DataFrame:
+    """The customer table under the schema widened by an optional join date."""
+    use_utc(spark)
+    env = new_run_dir(spark, "add_join_date_column")
+    return evolution.add_join_date_column(spark, env, _t(spark, root, "booking_customer"))
+
+
+def add_seat_check(spark: SparkSession, root: str) -> DataFrame:
+    """Flights that keep the seat check from being added (the check is recorded when none do)."""
+    use_utc(spark)
+    env = new_run_dir(spark, "add_seat_check")
+    return evolution.add_seat_check(spark, env, _t(spark, root, "flight"))
+
+
+def migrate_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the versioned schema changes in order; the state of every version."""
+    use_utc(spark)
+    return migrate.migrate_schema(spark, root, new_run_dir(spark, "migrate_schema"))
+
+
+def ingest_booking_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw booking files into clean typed tables with a quarantine."""
+    use_utc(spark)
+    return ingest.ingest_booking_tables(spark, root, new_run_dir(spark, "ingest_booking_tables"))
+
+
+# ----------------------------------------------------------------------------- streams
+
+def _schema(name: str):
+    return BOOKING_TABLES[name].schema
+
+
+def feedback_summary_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Feedback summary kept current from the feedback stream, after consuming it."""
+    use_utc(spark)
+    return summaries.feedback_summary_stream(
+        spark, _t(spark, root, "booking_customer"), stream_path(root, "customer_feedback"),
+        _schema("customer_feedback"), new_run_dir(spark, "feedback_summary_stream"))
+
+
+def maintenance_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance status kept current from the maintenance-log stream, after consuming it."""
+    use_utc(spark)
+    return summaries.maintenance_status_stream(
+        spark, _t(spark, root, "flight"), stream_path(root, "maintenance_log"), _schema("maintenance_log"),
+        new_run_dir(spark, "maintenance_status_stream"))
+
+
+def customer_orders_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Customer order listing emitted from the order stream, after consuming it."""
+    use_utc(spark)
+    return summaries.customer_orders_stream(
+        spark, _t(spark, root, "booking_customer"), stream_path(root, "booking_order"), _schema("booking_order"),
+        new_run_dir(spark, "customer_orders_stream"))
+
+
+def call_stream_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Call statistics after applying the call stream to the booking tables."""
+    use_utc(spark)
+    return stream_calls.call_stream_apply(
+        spark, root, stream_path(root, "procedure_call"), _schema("procedure_call"),
+        new_run_dir(spark, "call_stream_apply"), REPLAY_NOW)

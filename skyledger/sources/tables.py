@@ -22,6 +22,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path pattern for streaming a table.
+
+    A stream source must name a folder or a pattern, so the table's file (or
+    folder) is matched by a one-character class.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def schema_problems(df: DataFrame, spec: TableSpec) -> list[str]:
     """Differences between a frame's columns and the declared ones (nullability ignored)."""
     actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}

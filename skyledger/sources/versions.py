@@ -23,6 +23,14 @@ from skyledger.sources.tables import check_destination
 COMMITS_SCHEMA = "version int, committed_at timestamp, tables string, meta string"
 
 
+class Append:
+    """Commit value: new rows added to a table as a part of its own, earlier parts kept."""
+
+    def __init__(self, rows: DataFrame, base: list[str] | None = None):
+        self.rows = rows
+        self.base = base
+
+
 class TableVersions:
     """Committed versions of a set of tables under ``root``."""
 
@@ -51,11 +59,12 @@ class TableVersions:
     def folder(self, version: int, name: str) -> str:
         return f"{self.root}/v{version:06d}/{name}.parquet"
 
-    def commit(self, tables: dict[str, DataFrame | list[str]], meta: dict | None = None,
+    def commit(self, tables: dict[str, DataFrame | Append | list[str]], meta: dict | None = None,
                sources: list[str] = (), carry: bool = True) -> dict:
         """Write the frames in ``tables`` and commit them as the next version.
 
-        A list value names existing folders to reuse as they are.  With
+        A list value names existing folders to reuse as they are; an
+        :class:`Append` adds a part to the table's previous folders.  With
         ``carry``, tables of the previous version not named here stay part
         of the new version.
         """
@@ -68,6 +77,12 @@ class TableVersions:
                 check_destination(target, list(sources))
                 value.write.mode("overwrite").parquet(target)
                 paths[name] = [target]
+            elif isinstance(value, Append):
+                target = self.folder(version, name + "_part")
+                check_destination(target, list(sources))
+                value.rows.write.mode("overwrite").parquet(target)
+                earlier = value.base if value.base is not None else paths.get(name, [])
+                paths[name] = [*earlier, target]
             else:
                 paths[name] = list(value)
         row = [(version, datetime.now(timezone.utc), json.dumps(paths), json.dumps(meta or {}, default=str))]
