@@ -11,10 +11,12 @@ customer, the report month) are module constants so that reruns agree.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators import calls, compare, evolution, integrity, reports
+from skyledger.operators import calls, compare, evolution, integrity, reports, writes
 from skyledger.operators import procedures as P
 from skyledger.plans import bulk, ingest, migrate, replay
 from skyledger.session import new_run_dir, use_utc
@@ -337,3 +339,40 @@ def call_stream_apply(spark: SparkSession, root: str) -> DataFrame:
     return stream_calls.call_stream_apply(
         spark, root, stream_path(root, "procedure_call"), _schema("procedure_call"),
         new_run_dir(spark, "call_stream_apply"), REPLAY_NOW)
+
+
+# ----------------------------------------------------------------------------- generic rewrites
+
+def _update_summary(name: str, before: DataFrame, after: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
+    changed = compare.table_drift(before, after, key).where(F.col("change") == "changed")
+    return (after.agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), "rows",
+                    changed.select(F.count(F.lit(1))).scalar().alias("rows_updated"),
+                    rejected.select(F.count(F.lit(1))).scalar().alias("rows_rejected")))
+
+
+def normalize_booking_text(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite variant spellings in place, with the tables' rules enforced.
+
+    Order statuses become trimmed and capitalised ('  PENDING ' to
+    'Pending'); airline and city names lose surrounding spaces.  The new
+    tables are written to a fresh folder; the result counts rows, updated
+    rows and refused rows per table.
+    """
+    use_utc(spark)
+    out = new_run_dir(spark, "normalize_booking_text")
+    orders, flights = _t(spark, root, "booking_order"), _t(spark, root, "flight")
+    parents = _tables(spark, root, ["booking_customer", "flight"])
+    status = F.initcap(F.trim(F.col("status")))
+    new_orders, rejected_orders = writes.update_rows(
+        BOOKING_TABLES["booking_order"], orders, ~F.col("status").eqNullSafe(status), {"status": status}, parents)
+    names = ["airline", "departure_city", "arrival_city"]
+    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.trim(F.col(c))) for c in names])
+    new_flights, rejected_flights = writes.update_rows(
+        BOOKING_TABLES["flight"], flights, differs, {c: F.trim(F.col(c)) for c in names}, parents)
+    sources = [table_path(root, n) for n in ["booking_order", "flight", "booking_customer"]]
+    orders_path = write_table(new_orders, out, "booking_order", sources=sources)
+    flights_path = write_table(new_flights, out, "flight", sources=sources)
+    return _update_summary("booking_order", orders, spark.read.parquet(orders_path), rejected_orders, "order_id") \
+        .unionByName(_update_summary("flight", flights, spark.read.parquet(flights_path), rejected_flights,
+                                     "flight_id"))
