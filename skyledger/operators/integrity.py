@@ -141,7 +141,7 @@ def check_failures(df: DataFrame, spec: TableSpec) -> list[DataFrame]:
 
 
 def check_predicate(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
-    return union_all([v for name, spec in specs.items() for v in check_failures(tables[name], spec)])
+    return union_all([v for name, spec in specs.items() for v in check_failures(tables[name], spec)]).distinct()
 
 
 # ----------------------------------------------------------------------------- lengths
@@ -249,3 +249,115 @@ def flag_broken_rows(tables: Mapping[str, DataFrame], spec: TableSpec, df: DataF
         flags.append(F.when(exceeds_limit(c, n),
                             F.struct(F.lit("length").alias("rule"), F.lit(c).alias("column_name"))))
     return out.withColumn(BROKEN, F.array_compact(F.array(*flags))).drop(*drop)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of the checks over tables registered under their own
+# names, used by the tests as an independent statement of each result.
+
+CHECK_NOT_NULL_SQL = """
+SELECT DISTINCT table_name, column_name, row_id FROM (
+  SELECT 'booking_customer' AS table_name, c AS column_name, customer_id AS row_id FROM booking_customer,
+    LATERAL (SELECT unnest([CASE WHEN first_name IS NULL THEN 'first_name' END,
+                            CASE WHEN last_name IS NULL THEN 'last_name' END,
+                            CASE WHEN email IS NULL THEN 'email' END]) AS c)
+  UNION ALL
+  SELECT 'flight', c, flight_id FROM flight,
+    LATERAL (SELECT unnest([CASE WHEN airline IS NULL THEN 'airline' END,
+                            CASE WHEN departure_city IS NULL THEN 'departure_city' END,
+                            CASE WHEN arrival_city IS NULL THEN 'arrival_city' END,
+                            CASE WHEN departure_time IS NULL THEN 'departure_time' END,
+                            CASE WHEN arrival_time IS NULL THEN 'arrival_time' END,
+                            CASE WHEN price IS NULL THEN 'price' END,
+                            CASE WHEN available_seats IS NULL THEN 'available_seats' END]) AS c)
+  UNION ALL
+  SELECT 'flight_route', c, routeid FROM flight_route,
+    LATERAL (SELECT unnest([CASE WHEN departure_city IS NULL THEN 'departure_city' END,
+                            CASE WHEN arrival_city IS NULL THEN 'arrival_city' END,
+                            CASE WHEN distance IS NULL THEN 'distance' END]) AS c)
+  UNION ALL
+  SELECT 'loyalty_program', 'program_name', program_id FROM loyalty_program WHERE program_name IS NULL
+  UNION ALL
+  SELECT 'promotion', c, promotion_id FROM promotion,
+    LATERAL (SELECT unnest([CASE WHEN name IS NULL THEN 'name' END,
+                            CASE WHEN start_date IS NULL THEN 'start_date' END,
+                            CASE WHEN end_date IS NULL THEN 'end_date' END]) AS c)
+  UNION ALL
+  SELECT 'discount_code', 'code', discount_id FROM discount_code WHERE code IS NULL
+) WHERE column_name IS NOT NULL
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT table_name, key_value, row_count FROM (
+  SELECT 'booking_customer' AS table_name, customer_id AS key_value, count(*) AS row_count FROM booking_customer GROUP BY 2
+  UNION ALL SELECT 'flight', flight_id, count(*) FROM flight GROUP BY 2
+  UNION ALL SELECT 'flight_route', routeid, count(*) FROM flight_route GROUP BY 2
+  UNION ALL SELECT 'loyalty_program', program_id, count(*) FROM loyalty_program GROUP BY 2
+  UNION ALL SELECT 'promotion', promotion_id, count(*) FROM promotion GROUP BY 2
+  UNION ALL SELECT 'discount_code', discount_id, count(*) FROM discount_code GROUP BY 2
+  UNION ALL SELECT 'booking_order', order_id, count(*) FROM booking_order GROUP BY 2
+  UNION ALL SELECT 'order_audit_log', audit_id, count(*) FROM order_audit_log GROUP BY 2
+  UNION ALL SELECT 'maintenance_log', log_id, count(*) FROM maintenance_log GROUP BY 2
+  UNION ALL SELECT 'customer_feedback', feedback_id, count(*) FROM customer_feedback GROUP BY 2
+  UNION ALL SELECT 'procedure_call', seq, count(*) FROM procedure_call GROUP BY 2
+) WHERE key_value IS NULL OR row_count > 1
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT 'booking_customer' AS table_name, 'email' AS column_name, email AS value, count(*) AS row_count,
+       list_sort(list(customer_id)) AS row_ids
+FROM booking_customer WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+UNION ALL
+SELECT 'discount_code', 'code', code, count(*), list_sort(list(discount_id))
+FROM discount_code WHERE code IS NOT NULL GROUP BY code HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'booking_order' AS table_name, 'customer_id' AS column_name, order_id AS row_id, customer_id AS missing_id
+  FROM booking_order WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM booking_customer WHERE customer_id IS NOT NULL)
+  UNION ALL
+  SELECT 'booking_order', 'flight_id', order_id, flight_id
+  FROM booking_order WHERE flight_id IS NOT NULL AND flight_id NOT IN (SELECT flight_id FROM flight WHERE flight_id IS NOT NULL)
+  UNION ALL
+  SELECT 'customer_feedback', 'customer_id', feedback_id, customer_id
+  FROM customer_feedback WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM booking_customer WHERE customer_id IS NOT NULL)
+  UNION ALL
+  SELECT 'maintenance_log', 'flight_id', log_id, flight_id
+  FROM maintenance_log WHERE flight_id IS NOT NULL AND flight_id NOT IN (SELECT flight_id FROM flight WHERE flight_id IS NOT NULL)
+  UNION ALL
+  SELECT 'order_audit_log', 'order_id', audit_id, order_id
+  FROM order_audit_log WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM booking_order WHERE order_id IS NOT NULL)
+)
+"""
+
+CHECK_PREDICATE_SQL = """
+SELECT 'customer_feedback' AS table_name, 'rating_range' AS check_name, feedback_id AS row_id,
+       CAST(rating AS DECIMAL(12,2)) AS value
+FROM customer_feedback WHERE NOT (rating BETWEEN 1 AND 5)
+UNION ALL
+SELECT 'discount_code', 'percentage_range', discount_id, CAST(discount_percentage AS DECIMAL(12,2))
+FROM discount_code WHERE NOT (discount_percentage BETWEEN 0 AND 100)
+"""
+
+
+def _length_sql(table: str, key: str, limits: list[tuple[str, int]]) -> str:
+    return "\n  UNION ALL\n".join(
+        f"  SELECT '{table}' AS table_name, '{c}' AS column_name, {key} AS row_id, length({c})::INTEGER AS length "
+        f"FROM {table} WHERE length(rtrim({c}, ' ')) > {n}"
+        for c, n in limits)
+
+
+CHECK_LENGTH_SQL = "SELECT DISTINCT * FROM (\n" + "\n  UNION ALL\n".join([
+    _length_sql("booking_customer", "customer_id",
+                [("first_name", 50), ("last_name", 50), ("email", 100), ("phone", 20), ("address", 200)]),
+    _length_sql("flight", "flight_id", [("airline", 50), ("departure_city", 50), ("arrival_city", 50)]),
+    _length_sql("flight_route", "routeid", [("departure_city", 50), ("arrival_city", 50)]),
+    _length_sql("loyalty_program", "program_id", [("program_name", 50)]),
+    _length_sql("promotion", "promotion_id", [("name", 50)]),
+    _length_sql("discount_code", "discount_id", [("code", 20)]),
+    _length_sql("booking_order", "order_id", [("status", 20)]),
+    _length_sql("order_audit_log", "audit_id", [("change_description", 500)]),
+    _length_sql("maintenance_log", "log_id", [("description", 500), ("maintenance_status", 20)]),
+    _length_sql("customer_feedback", "feedback_id", [("comments", 500)]),
+]) + "\n)"

@@ -201,3 +201,75 @@ def flights_by_period(flights: DataFrame, ranges: DataFrame) -> DataFrame:
     return (starts.join(F.broadcast(r), "range_start", "inner")
             .where(F.col("departure_time").between(F.col("range_start"), F.col("range_end")))
             .select("range_start", "range_end", "flight_id", "departure_time", "price", "available_seats"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of the reports over tables registered under their own
+# names, used by the tests as an independent statement of each result.
+
+CUSTOMER_ORDERS_SQL = """
+SELECT c.customer_id, c.first_name, c.last_name, o.order_id, o.order_date, o.status, o.total_amount
+FROM booking_customer c JOIN booking_order o ON c.customer_id = o.customer_id
+"""
+
+CUSTOMER_ORDERS_WITH_TICKETS_SQL = """
+SELECT c.customer_id, c.first_name, c.last_name, o.order_id, o.order_date, o.status, o.total_amount,
+       o.ticket_quantity
+FROM booking_customer c JOIN booking_order o ON c.customer_id = o.customer_id
+"""
+
+CUSTOMER_FEEDBACK_SUMMARY_SQL = """
+WITH t AS (
+  SELECT customer_id, count(*) AS n, count(rating) AS rated, sum(rating)::HUGEINT AS s
+  FROM customer_feedback WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.customer_id, c.first_name, c.last_name,
+       CASE WHEN t.rated > 0 THEN CAST(sign(t.s) * (
+         (abs(t.s) * 20000000000000000 + t.rated) // (2 * t.rated))::DECIMAL(38,0) * 0.0000000000000001
+         AS DECIMAL(26,16)) END AS average_rating,
+       coalesce(t.n, 0)::BIGINT AS feedback_count
+FROM booking_customer c LEFT JOIN t ON c.customer_id = t.customer_id
+"""
+
+FLIGHT_MAINTENANCE_STATUS_SQL = """
+WITH e AS (SELECT DISTINCT log_id, flight_id, maintenance_status FROM maintenance_log WHERE flight_id IS NOT NULL),
+t AS (SELECT flight_id, count(*) AS n, count(*) FILTER (WHERE maintenance_status = 'completed') AS done
+      FROM e GROUP BY flight_id)
+SELECT f.flight_id, f.airline, f.departure_city, f.arrival_city,
+       coalesce(t.n, 0)::BIGINT AS maintenance_count, coalesce(t.done, 0)::BIGINT AS completed_maintenance
+FROM flight f LEFT JOIN t ON f.flight_id = t.flight_id
+"""
+
+CUSTOMER_FLIGHT_HISTORY_SQL = """
+SELECT o.order_id, f.airline, f.departure_city, f.arrival_city, o.order_date, o.status, o.total_amount
+FROM booking_order o JOIN flight f ON o.flight_id = f.flight_id
+WHERE o.customer_id = 1
+ORDER BY o.order_date ASC NULLS LAST, o.order_id
+"""
+
+CUSTOMER_FLIGHT_HISTORY_ALL_SQL = """
+SELECT o.customer_id,
+       CAST(row_number() OVER (PARTITION BY o.customer_id ORDER BY o.order_date ASC NULLS LAST, o.order_id)
+            AS INTEGER) AS position,
+       o.order_id, f.airline, f.departure_city, f.arrival_city, o.order_date, o.status, o.total_amount
+FROM booking_order o
+JOIN flight f ON o.flight_id = f.flight_id
+WHERE o.customer_id IN (SELECT customer_id FROM booking_customer)
+"""
+
+UPCOMING_FLIGHTS_SQL = """
+SELECT flight_id, airline, departure_city, arrival_city, departure_time, arrival_time, price, available_seats
+FROM flight
+WHERE departure_time BETWEEN TIMESTAMPTZ '2025-03-01 00:00:00+00' AND TIMESTAMPTZ '2025-03-31 23:59:59.999999+00'
+"""
+
+UPCOMING_FLIGHTS_BY_PERIOD_SQL = """
+WITH months AS (
+  SELECT (TIMESTAMPTZ '2023-01-01 00:00:00+00' + to_months(i)) AS s, 1 AS len FROM range(36) r(i)),
+quarters AS (
+  SELECT (TIMESTAMPTZ '2023-01-01 00:00:00+00' + to_months(3 * i)) AS s, 3 AS len FROM range(12) r(i)),
+ranges AS (
+  SELECT s AS range_start, s + to_months(len) - INTERVAL 1 MICROSECOND AS range_end
+  FROM (SELECT * FROM months UNION ALL SELECT * FROM quarters))
+SELECT r.range_start, r.range_end, f.flight_id, f.departure_time, f.price, f.available_seats
+FROM ranges r JOIN flight f ON f.departure_time BETWEEN r.range_start AND r.range_end
+"""
