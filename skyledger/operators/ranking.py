@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import materialize
+
 # Largest number of rows a derived frame may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -24,15 +25,15 @@ BROADCAST_ROW_LIMIT = 2_000_000
 SEQ_SLICE = 1 << 16
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, keep: bool = True) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The frame is persisted first (``keep``) so that the count and the later
-    join share one computation.  Above the bound the frame is returned
-    unhinted and the planner falls back to a shuffled join.
+    The frame is written to the checkpoint folder first, so that the count
+    and the later join share one computation without holding it in memory.
+    Above the bound the frame is returned unhinted and the planner falls
+    back to a shuffled join.
     """
-    if keep:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = materialize(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

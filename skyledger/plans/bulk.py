@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import procedures as P
-from skyledger.sources.tables import read_table, table_path
+from skyledger.sources.tables import check_destination, read_table, table_path
 from skyledger.sources.versions import TableVersions
 
 # Which tables each procedure reads, and the name its main output is published under.
@@ -62,6 +62,7 @@ def publish_procedure(spark: SparkSession, source_root: str, out_root: str, proc
                "accepted_count": result.accepted_count}
     outputs.update(result.extra)
     sources = [table_path(source_root, n) for n in [*READS[procedure], "procedure_call"]]
+    check_destination(out_root, sources)
     store = TableVersions(spark, out_root)
     state = store.commit(outputs, {"procedure": procedure, "checked": checked}, sources=sources)
     return {name: store.read(name, state) for name in outputs}

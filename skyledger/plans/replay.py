@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import procedures as P
 from skyledger.operators.calls import dedupe_call_log
-from skyledger.sources.tables import read_table, table_path
+from skyledger.sources.tables import check_destination, read_table, table_path
 from skyledger.sources.versions import Append, TableVersions
 
 UNKNOWN_PROCEDURE = "unknown procedure"
@@ -96,10 +96,11 @@ def replay_call_log(spark: SparkSession, source_root: str, out_root: str, now: d
     :class:`ReplayStopped` after that many segments of this run, as a crash
     would.  Returns per-procedure statistics of all applied calls.
     """
+    sources = [table_path(source_root, n) for n in REPLAYED_TABLES + LOOKUP_TABLES + ["procedure_call"]]
+    check_destination(out_root, sources)
     store = TableVersions(spark, out_root)
     state = _start(store, source_root)
     calls = dedupe_call_log(read_table(spark, source_root, "procedure_call"))
-    sources = [table_path(source_root, n) for n in REPLAYED_TABLES + LOOKUP_TABLES + ["procedure_call"]]
     done = 0
     while True:
         last = state["meta"].get("last_seq")

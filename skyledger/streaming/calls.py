@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.plans.replay import LOOKUP_TABLES, REPLAYED_TABLES, apply_calls, call_statistics
-from skyledger.sources.tables import table_path
+from skyledger.sources.tables import check_destination, table_path
 from skyledger.sources.versions import Append, TableVersions
 
 APPENDED = ("maintenance_log", "customer_feedback", "order_audit_log")
@@ -30,9 +30,10 @@ APPENDED = ("maintenance_log", "customer_feedback", "order_audit_log")
 def call_stream_apply(spark: SparkSession, source_root: str, calls_path: str, schema: StructType, out_root: str,
                       now: datetime, max_files: int | None = None) -> DataFrame:
     """Consume the call stream to its current end; per-procedure call statistics."""
+    base = {name: [table_path(source_root, name)] for name in REPLAYED_TABLES + LOOKUP_TABLES}
+    check_destination(out_root, [p for paths in base.values() for p in paths] + [calls_path])
     store = TableVersions(spark, f"{out_root}/tables")
     received = f"{out_root}/received"
-    base = {name: [table_path(source_root, name)] for name in REPLAYED_TABLES + LOOKUP_TABLES}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state = store.latest()
