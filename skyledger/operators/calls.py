@@ -46,3 +46,7 @@ def present_keys(called: DataFrame, column: str, table: DataFrame, table_column:
     wanted = broadcast_if_small(called.where(F.col(column).isNotNull()).select(column).distinct())
     rows = table.select(F.col(table_column).alias(column), *carry)
     return rows.join(wanted, column, "left_semi").withColumn("_known", F.lit(True))
+
+
+# Reference SQL: the request log with each redelivered call once.
+DEDUPE_CALL_LOG_SQL = "SELECT DISTINCT * FROM procedure_call"

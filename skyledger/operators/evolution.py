@@ -103,3 +103,20 @@ def add_seat_check(spark: SparkSession, env_root: str, flights: DataFrame) -> Da
     if violations.limit(1).count() == 0:
         record_rule(spark, env_root, "flight", "check", SEAT_CHECK.name, SEAT_CHECK.column, SEAT_CHECK.sql)
     return violations
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+SEAT_CHECK_VIOLATIONS_SQL = "SELECT flight_id, available_seats FROM flight WHERE NOT (available_seats > 0)"
+
+CREATE_PROMOTION_TABLE_SQL = """
+SELECT promotion_id, name, start_date, end_date, discount_percentage FROM promotion
+WHERE promotion_id IS NOT NULL AND name IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL
+  AND length(rtrim(name, ' ')) <= 50
+  AND promotion_id IN (SELECT promotion_id FROM promotion GROUP BY promotion_id HAVING count(*) = 1)
+"""
+
+ADD_JOIN_DATE_COLUMN_SQL = """
+SELECT customer_id, first_name, last_name, email, date_of_birth, phone, address, CAST(NULL AS DATE) AS join_date
+FROM booking_customer
+"""

@@ -325,3 +325,45 @@ def record_feedback(customers: DataFrame, feedback: DataFrame, calls: DataFrame,
         F.col("rating").cast("int").alias("rating"),
         fit_to_limit("comments", 500).alias("comments"))
     return JobResult(rows, _outcomes(j, RECORD_FEEDBACK))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of the jobs whose calls never interact, over tables
+# registered under their own names, with the clock at 2025-07-01 00:00 UTC.
+
+UPDATE_ORDER_STATUS_SQL = """
+WITH c AS (SELECT DISTINCT seq, order_id, new_status FROM procedure_call
+           WHERE procedure_name = 'update_order_status'),
+ok AS (SELECT c.*, row_number() OVER (PARTITION BY c.order_id ORDER BY c.seq DESC) AS rn FROM c
+       WHERE c.order_id IN (SELECT order_id FROM booking_order)
+         AND (c.new_status IS NULL OR length(rtrim(c.new_status, ' ')) <= 20))
+SELECT o.order_id, o.customer_id, o.flight_id, o.order_date,
+       CASE WHEN ok.order_id IS NOT NULL THEN left(ok.new_status, 20) ELSE o.status END AS status,
+       o.total_amount, o.ticket_quantity
+FROM booking_order o LEFT JOIN ok ON o.order_id = ok.order_id AND ok.rn = 1
+"""
+
+ADD_MAINTENANCE_LOG_SQL = """
+WITH c AS (SELECT DISTINCT seq, flight_id, description FROM procedure_call
+           WHERE procedure_name = 'add_maintenance_log'),
+ok AS (SELECT * FROM c
+       WHERE (flight_id IS NULL OR flight_id IN (SELECT flight_id FROM flight))
+         AND (description IS NULL OR length(rtrim(description, ' ')) <= 500))
+SELECT (SELECT coalesce(max(log_id), 0) FROM maintenance_log) + row_number() OVER (ORDER BY seq) AS log_id,
+       flight_id, TIMESTAMPTZ '2025-07-01 00:00:00+00' AS maintenance_date, left(description, 500) AS description,
+       'pending' AS maintenance_status
+FROM ok
+"""
+
+RECORD_FEEDBACK_SQL = """
+WITH c AS (SELECT DISTINCT seq, customer_id, rating, comments FROM procedure_call
+           WHERE procedure_name = 'record_feedback'),
+ok AS (SELECT * FROM c
+       WHERE (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM booking_customer))
+         AND (rating IS NULL OR rating BETWEEN 1 AND 5)
+         AND (comments IS NULL OR length(rtrim(comments, ' ')) <= 500))
+SELECT (SELECT coalesce(max(feedback_id), 0) FROM customer_feedback) + row_number() OVER (ORDER BY seq)
+         AS feedback_id,
+       customer_id, TIMESTAMPTZ '2025-07-01 00:00:00+00' AS feedback_date, rating, left(comments, 500) AS comments
+FROM ok
+"""
