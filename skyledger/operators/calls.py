@@ -18,7 +18,7 @@ def collapse_copies(df: DataFrame, key: str) -> DataFrame:
     """
     repeated = broadcast_if_small(
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where((F.col("_n") > 1) & F.col(key).isNotNull())
-        .select(key))
+        .select(key), reuse=True)
     singles = df.where(F.col(key).isNotNull()).join(repeated, key, "left_anti")
     doubles = df.where(F.col(key).isNull()).unionByName(df.join(repeated, key, "left_semi")).distinct()
     return singles.unionByName(doubles)
@@ -29,10 +29,13 @@ def dedupe_call_log(calls: DataFrame) -> DataFrame:
     return collapse_copies(calls, "seq")
 
 
-def calls_of(calls: DataFrame, procedure: str, *columns: str) -> DataFrame:
-    """Distinct calls of one procedure (exact name), with ``seq`` and the named arguments."""
+def calls_of(calls: DataFrame, procedure: str, *columns: str, deduped: bool = False) -> DataFrame:
+    """Distinct calls of one procedure (exact name), with ``seq`` and the named arguments.
+
+    ``deduped`` says the log already holds each ``seq`` once.
+    """
     picked = calls.where(F.col("procedure_name") == F.lit(procedure)).select("seq", *columns)
-    return collapse_copies(picked, "seq")
+    return picked if deduped else collapse_copies(picked, "seq")
 
 
 def present_keys(called: DataFrame, column: str, table: DataFrame, table_column: str,

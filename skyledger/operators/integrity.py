@@ -83,7 +83,7 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 def unique_violations(df: DataFrame, spec: TableSpec, column: str) -> DataFrame:
     """One row per repeated value with its row count and the sorted ids of its rows."""
-    repeated = broadcast_if_small(repeated_values(df, column).select("value"))
+    repeated = broadcast_if_small(repeated_values(df, column).select("value"), reuse=True)
     rows = df.select(F.col(column).alias("value"), F.col(spec.key).cast("long").alias("row_id"))
     return (rows.join(repeated, "value", "left_semi")
             .groupBy("value")
@@ -117,7 +117,8 @@ def foreign_key_violations(tables: Mapping[str, DataFrame], spec: TableSpec) ->
     for fk in spec.foreign_keys:
         child = tables[spec.name]
         missing = broadcast_if_small(
-            missing_references(child, fk.column, tables[fk.parent], fk.parent_column).select("missing_id"))
+            missing_references(child, fk.column, tables[fk.parent], fk.parent_column).select("missing_id"),
+            reuse=True)
         rows = child.select(_row_id(spec), F.col(fk.column).cast("long").alias("missing_id"))
         out.append(rows.join(missing, "missing_id", "left_semi")
                    .select(F.lit(spec.name).alias("table_name"), F.lit(fk.column).alias("column_name"),
@@ -223,21 +224,23 @@ def flag_broken_rows(tables: Mapping[str, DataFrame], spec: TableSpec, df: DataF
     for c in spec.required:
         flags.append(F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"))))
     dup_keys = broadcast_if_small(repeated_keys(df, spec).where(F.col("key_value").isNotNull())
-                                  .select(F.col("key_value").alias("_pk"), F.lit(True).alias("_pk_dup")))
+                                  .select(F.col("key_value").alias("_pk"), F.lit(True).alias("_pk_dup")),
+                                  reuse=True)
     out = out.join(dup_keys, F.col(spec.key).cast("long") == F.col("_pk"), "left").drop("_pk")
     flags.append(F.when(F.col(spec.key).isNull() | F.col("_pk_dup").isNotNull(),
                         F.struct(F.lit("primary_key").alias("rule"), F.lit(spec.key).alias("column_name"))))
     drop = ["_pk_dup"]
     for i, column in enumerate(spec.unique):
         rep = broadcast_if_small(repeated_values(df, column)
-                                 .select(F.col("value").alias(f"_u{i}"), F.lit(True).alias(f"_u{i}_dup")))
+                                 .select(F.col("value").alias(f"_u{i}"), F.lit(True).alias(f"_u{i}_dup")), reuse=True)
         out = out.join(rep, F.col(column) == F.col(f"_u{i}"), "left").drop(f"_u{i}")
         flags.append(F.when(F.col(f"_u{i}_dup").isNotNull(),
                             F.struct(F.lit("unique").alias("rule"), F.lit(column).alias("column_name"))))
         drop.append(f"_u{i}_dup")
     for i, fk in enumerate(spec.foreign_keys):
         miss = broadcast_if_small(missing_references(df, fk.column, tables[fk.parent], fk.parent_column)
-                                  .select(F.col("missing_id").alias(f"_f{i}"), F.lit(True).alias(f"_f{i}_miss")))
+                                  .select(F.col("missing_id").alias(f"_f{i}"), F.lit(True).alias(f"_f{i}_miss")),
+                                  reuse=True)
         out = out.join(miss, F.col(fk.column).cast("long") == F.col(f"_f{i}"), "left").drop(f"_f{i}")
         flags.append(F.when(F.col(f"_f{i}_miss").isNotNull(),
                             F.struct(F.lit("foreign_key").alias("rule"), F.lit(fk.column).alias("column_name"))))

@@ -96,13 +96,13 @@ def _next_ids(accepted: DataFrame, existing: DataFrame, id_column: str) -> Colum
 
 # ----------------------------------------------------------------------------- order status
 
-def update_order_status(orders: DataFrame, calls: DataFrame) -> JobResult:
+def update_order_status(orders: DataFrame, calls: DataFrame, deduped: bool = False) -> JobResult:
     """Set order statuses; the last accepted call of an order wins.
 
     Unknown or null orders are no-ops.  A status longer than 20 characters
     (trailing spaces aside) is refused; null is a valid status.
     """
-    c = calls_of(calls, UPDATE_ORDER_STATUS, "order_id", "new_status")
+    c = calls_of(calls, UPDATE_ORDER_STATUS, "order_id", "new_status", deduped=deduped)
     known = broadcast_if_small(present_keys(c, "order_id", orders, "order_id"))
     j = c.join(known, "order_id", "left")
     j = j.withColumn("outcome", F.when(F.col("_known").isNull(), F.lit(NO_OP))
@@ -140,7 +140,8 @@ def _seat_step(checked: bool):
     return step
 
 
-def update_available_seats(flights: DataFrame, calls: DataFrame, checked: bool = False) -> JobResult:
+def update_available_seats(flights: DataFrame, calls: DataFrame, checked: bool = False,
+                           deduped: bool = False) -> JobResult:
     """Add signed seat changes to flights in call order.
 
     Refused: a null change, a flight whose seats are null, a result outside
@@ -151,7 +152,7 @@ def update_available_seats(flights: DataFrame, calls: DataFrame, checked: bool =
     Calls before a flight's first possible refusal are accepted outright;
     only the calls from that point on are folded one by one.
     """
-    c = calls_of(calls, UPDATE_AVAILABLE_SEATS, "flight_id", "seat_change")
+    c = calls_of(calls, UPDATE_AVAILABLE_SEATS, "flight_id", "seat_change", deduped=deduped)
     known = broadcast_if_small(present_keys(c, "flight_id", flights, "flight_id",
                                             F.col("available_seats").alias("stored")))
     j = c.join(known, "flight_id", "left")
@@ -213,7 +214,7 @@ def discount_codes_in_force(codes: DataFrame) -> DataFrame:
 
 
 def apply_discount(orders: DataFrame, codes: DataFrame, calls: DataFrame, audit_log: DataFrame,
-                   now: datetime) -> JobResult:
+                   now: datetime, deduped: bool = False) -> JobResult:
     """Apply discount codes to order totals in call order, with an audit row per accepted call.
 
     A code must match exactly, with a non-null expiry not before ``now``; an
@@ -224,7 +225,7 @@ def apply_discount(orders: DataFrame, codes: DataFrame, calls: DataFrame, audit_
     ``extra``: ``audit`` (new audit rows), ``rejections`` (seq, order_id,
     discount_code, reason).
     """
-    c = calls_of(calls, APPLY_DISCOUNT, "order_id", "discount_code")
+    c = calls_of(calls, APPLY_DISCOUNT, "order_id", "discount_code", deduped=deduped)
     in_force = broadcast_if_small(discount_codes_in_force(codes))
     j = c.join(in_force, c["discount_code"] == in_force["code"], "left").drop("code")
     valid_code = F.col("expiry").isNotNull() & (F.col("expiry") >= _now(now))
@@ -277,13 +278,14 @@ def apply_discount(orders: DataFrame, codes: DataFrame, calls: DataFrame, audit_
 
 # ----------------------------------------------------------------------------- appends
 
-def add_maintenance_log(flights: DataFrame, logs: DataFrame, calls: DataFrame, now: datetime) -> JobResult:
+def add_maintenance_log(flights: DataFrame, logs: DataFrame, calls: DataFrame, now: datetime,
+                        deduped: bool = False) -> JobResult:
     """Append one 'pending' maintenance entry per valid call, numbered after the existing log.
 
     Refused: a non-null unknown flight, then a description over 500
     characters (trailing spaces aside).  ``table`` holds the new rows.
     """
-    c = calls_of(calls, ADD_MAINTENANCE_LOG, "flight_id", "description")
+    c = calls_of(calls, ADD_MAINTENANCE_LOG, "flight_id", "description", deduped=deduped)
     known = broadcast_if_small(present_keys(c, "flight_id", flights, "flight_id"))
     j = c.join(known, "flight_id", "left")
     j = j.withColumn("outcome", F.when(F.col("flight_id").isNotNull() & F.col("_known").isNull(),
@@ -301,14 +303,15 @@ def add_maintenance_log(flights: DataFrame, logs: DataFrame, calls: DataFrame, n
     return JobResult(rows, _outcomes(j, ADD_MAINTENANCE_LOG))
 
 
-def record_feedback(customers: DataFrame, feedback: DataFrame, calls: DataFrame, now: datetime) -> JobResult:
+def record_feedback(customers: DataFrame, feedback: DataFrame, calls: DataFrame, now: datetime,
+                    deduped: bool = False) -> JobResult:
     """Append one feedback entry per valid call, numbered after the existing feedback.
 
     Refused, first reason first: a non-null unknown customer, a non-null
     rating outside 1-5, comments over 500 characters.  ``table`` holds the
     new rows.
     """
-    c = calls_of(calls, RECORD_FEEDBACK, "customer_id", "rating", "comments")
+    c = calls_of(calls, RECORD_FEEDBACK, "customer_id", "rating", "comments", deduped=deduped)
     known = broadcast_if_small(present_keys(c, "customer_id", customers, "customer_id"))
     j = c.join(known, "customer_id", "left")
     j = j.withColumn("outcome", F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(),

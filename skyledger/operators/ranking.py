@@ -25,16 +25,17 @@ BROADCAST_ROW_LIMIT = 2_000_000
 SEQ_SLICE = 1 << 16
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, reuse: bool = True) -> DataFrame:
     """Hint ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The frame is written to the checkpoint folder first, so that the count
-    and the later join share one computation without holding it in memory.
-    Above the bound the frame is returned unhinted and the planner falls
-    back to a shuffled join.
+    The frame is first written to the checkpoint folder, so that the count
+    and the join share one computation and the join does not repeat the
+    frame's lineage.  Above the bound the (written) frame is returned
+    unhinted and the planner falls back to a shuffled join.
     """
-    df = materialize(df)
-    n = df.limit(max_rows + 1).count()
+    if reuse:
+        df = materialize(df)
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 

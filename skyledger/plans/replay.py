@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import procedures as P
 from skyledger.operators.calls import dedupe_call_log
+from skyledger.session import materialize
 from skyledger.sources.tables import check_destination, read_table, table_path
 from skyledger.sources.versions import Append, TableVersions
 
@@ -44,11 +45,14 @@ def apply_calls(tables: dict[str, DataFrame], calls: DataFrame, now: datetime) -
     job and the discount job both read orders, and neither reads what the
     other writes.
     """
-    status = P.update_order_status(tables["booking_order"], calls)
-    discount = P.apply_discount(status.table, tables["discount_code"], calls, tables["order_audit_log"], now)
-    seats = P.update_available_seats(tables["flight"], calls)
-    maintenance = P.add_maintenance_log(tables["flight"], tables["maintenance_log"], calls, now)
-    feedback = P.record_feedback(tables["booking_customer"], tables["customer_feedback"], calls, now)
+    calls = materialize(dedupe_call_log(calls))
+    status = P.update_order_status(tables["booking_order"], calls, deduped=True)
+    discount = P.apply_discount(status.table, tables["discount_code"], calls, tables["order_audit_log"], now,
+                                deduped=True)
+    seats = P.update_available_seats(tables["flight"], calls, deduped=True)
+    maintenance = P.add_maintenance_log(tables["flight"], tables["maintenance_log"], calls, now, deduped=True)
+    feedback = P.record_feedback(tables["booking_customer"], tables["customer_feedback"], calls, now,
+                                 deduped=True)
     unknown = (calls.where(~F.col("procedure_name").isin(*P.PROCEDURES) | F.col("procedure_name").isNull())
                .select("seq", "procedure_name", F.lit(UNKNOWN_PROCEDURE).alias("outcome"))
                .distinct())
@@ -75,7 +79,7 @@ def call_statistics(outcomes: DataFrame) -> DataFrame:
 
 def dry_run(tables: dict[str, DataFrame], calls: DataFrame, now: datetime) -> DataFrame:
     """(procedure_name, outcome, calls) the log would produce, writing no table."""
-    _, outcomes = apply_calls(tables, dedupe_call_log(calls), now)
+    _, outcomes = apply_calls(tables, calls, now)
     return outcomes.groupBy("procedure_name", "outcome").agg(F.count(F.lit(1)).alias("calls"))
 
 
@@ -100,7 +104,7 @@ def replay_call_log(spark: SparkSession, source_root: str, out_root: str, now: d
     check_destination(out_root, sources)
     store = TableVersions(spark, out_root)
     state = _start(store, source_root)
-    calls = dedupe_call_log(read_table(spark, source_root, "procedure_call"))
+    calls = materialize(dedupe_call_log(read_table(spark, source_root, "procedure_call")))
     done = 0
     while True:
         last = state["meta"].get("last_seq")
