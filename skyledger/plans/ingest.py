@@ -7,10 +7,12 @@
    repeated keys and unique values within the collapsed table (every row
    sharing the value goes), references against the parent keys as read.
 4. Accepted rows are written per table in declared types; quarantined rows
-   go to ``_quarantine/<table>`` with the rules they break.
+   go to ``<table>_quarantine`` with the rules they break.
 
-Output paths are fixed by the table name, so a rerun on the same input
-rewrites the same tables.
+All tables of one load are committed together as a version under the
+output folder (see :mod:`skyledger.sources.versions`); a rerun on the same
+input commits a new version with the same tables and leaves earlier
+versions in place.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.calls import collapse_copies
 from skyledger.operators.integrity import BROKEN, flag_broken_rows
 from skyledger.sources.catalog import BOOKING_TABLES
-from skyledger.sources.tables import read_table, table_path, typed, write_table
+from skyledger.sources.tables import check_destination, read_table, table_path, typed
+from skyledger.sources.versions import TableVersions
 
 
 def ingest_booking_tables(spark: SparkSession, source_root: str, out_root: str,
@@ -30,17 +33,25 @@ def ingest_booking_tables(spark: SparkSession, source_root: str, out_root: str,
     names = names or list(BOOKING_TABLES)
     raw = {name: read_table(spark, source_root, name) for name in names}  # validates every schema first
     sources = [table_path(source_root, name) for name in names]
-    counts = []
+    check_destination(out_root, sources)
+    outputs: dict[str, DataFrame] = {}
     for name in names:
         spec = BOOKING_TABLES[name]
         collapsed = collapse_copies(raw[name], spec.key)
         flagged = flag_broken_rows(raw, spec, collapsed)
-        clean = write_table(typed(flagged.where(F.size(BROKEN) == 0), spec), out_root, name, sources=sources)
-        quarantined = write_table(
-            flagged.where(F.size(BROKEN) > 0).select(F.lit(name).alias("table_name"), BROKEN,
-                                                     F.struct(*spec.column_names).alias("row")),
-            f"{out_root.rstrip('/')}/_quarantine", name, sources=sources)
-        counts.append((name, raw[name].count(), spark.read.parquet(clean).count(),
-                       spark.read.parquet(quarantined).count()))
+        outputs[name] = typed(flagged.where(F.size(BROKEN) == 0), spec)
+        outputs[f"{name}_quarantine"] = flagged.where(F.size(BROKEN) > 0).select(
+            F.lit(name).alias("table_name"), BROKEN, F.struct(*spec.column_names).alias("row"))
+    store = TableVersions(spark, out_root)
+    state = store.commit(outputs, {"loaded_from": source_root}, sources=sources, carry=False)
+    counts = [(name, raw[name].count(), store.read(name, state).count(),
+               store.read(f"{name}_quarantine", state).count()) for name in names]
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
+
+
+def loaded_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """Clean tables (and quarantines) of the last committed load."""
+    store = TableVersions(spark, out_root)
+    state = store.latest()
+    return {name: store.read(name, state) for name in state["tables"]}

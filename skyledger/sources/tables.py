@@ -84,8 +84,12 @@ def check_destination(destination: str, sources: Iterable[str]) -> None:
             raise ValueError(f"refusing to write {destination}: it overlaps the input {source}")
 
 
-def write_table(df: DataFrame, root: str, name: str, sources: Iterable[str] = (), mode: str = "overwrite") -> str:
-    """Write a table under ``root`` unless that would touch one of ``sources``."""
+def write_table(df: DataFrame, root: str, name: str, sources: Iterable[str] = (), mode: str = "errorifexists") -> str:
+    """Write a new table under ``root`` unless that would touch one of ``sources``.
+
+    By default an existing table at the destination is an error, never
+    replaced.
+    """
     path = table_path(root, name)
     check_destination(path, list(sources))
     df.write.mode(mode).parquet(path)

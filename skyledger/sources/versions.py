@@ -4,7 +4,9 @@ Parquet has no transactions.  A job that changes more than one table (orders
 and their audit rows, a whole replay) writes each new table to a folder of
 its own version, then appends one commit row to ``<root>/_commits``.  Readers
 only follow committed rows, so a job that dies half way leaves nothing
-visible, and the next run rewrites the uncommitted folder.  A version may
+visible.  Every attempt writes folders of its own (named by version and a
+random attempt id) and nothing is ever overwritten or deleted: folders of an
+attempt that died simply stay unreferenced.  A version may
 reuse folders of earlier versions (unchanged tables, appended parts), so only
 what changed is written.  Nothing is ever written into a folder a committed
 version points to.
@@ -13,6 +15,7 @@ version points to.
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +59,8 @@ class TableVersions:
         return {"version": row[0]["version"], "tables": json.loads(row[0]["tables"]),
                 "meta": json.loads(row[0]["meta"])}
 
-    def folder(self, version: int, name: str) -> str:
-        return f"{self.root}/v{version:06d}/{name}.parquet"
+    def folder(self, version: int, attempt: str, name: str) -> str:
+        return f"{self.root}/v{version:06d}-{attempt}/{name}.parquet"
 
     def commit(self, tables: dict[str, DataFrame | Append | list[str]], meta: dict | None = None,
                sources: list[str] = (), carry: bool = True) -> dict:
@@ -70,17 +73,18 @@ class TableVersions:
         """
         previous = self.latest()
         version = (previous["version"] if previous else 0) + 1
+        attempt = uuid.uuid4().hex[:12]
         paths: dict[str, list[str]] = dict(previous["tables"]) if (previous and carry) else {}
         for name, value in tables.items():
             if isinstance(value, DataFrame):
-                target = self.folder(version, name)
+                target = self.folder(version, attempt, name)
                 check_destination(target, list(sources))
-                value.write.mode("overwrite").parquet(target)
+                value.write.mode("errorifexists").parquet(target)
                 paths[name] = [target]
             elif isinstance(value, Append):
-                target = self.folder(version, name + "_part")
+                target = self.folder(version, attempt, name + "_part")
                 check_destination(target, list(sources))
-                value.rows.write.mode("overwrite").parquet(target)
+                value.rows.write.mode("errorifexists").parquet(target)
                 earlier = value.base if value.base is not None else paths.get(name, [])
                 paths[name] = [*earlier, target]
             else:

@@ -14,6 +14,8 @@ after a restart is recognised and skipped.
 
 from __future__ import annotations
 
+import uuid
+
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +43,8 @@ def call_stream_apply(spark: SparkSession, source_root: str, calls_path: str, sc
             state = store.commit(base, {"last_seq": None, "batch_id": -1}, carry=False)
         if state["meta"]["batch_id"] >= batch_id:
             return
-        folder = f"{received}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
+        folder = f"{received}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(folder)
         new = spark.read.parquet(folder)
         first, top = new.agg(F.min("seq"), F.max("seq")).first()
         last = state["meta"]["last_seq"]
@@ -54,7 +56,9 @@ def call_stream_apply(spark: SparkSession, source_root: str, calls_path: str, sc
             changed["outcomes"] = Append(outcomes)
             store.commit(changed, {"last_seq": top if last is None else max(top, last), "batch_id": batch_id})
         else:
-            every = spark.read.parquet(received).where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
+            # Attempts of a replayed batch hold the same calls; the replay collapses repeats of a seq.
+            every = (spark.read.parquet(received).where(F.col("batch_id") <= F.lit(batch_id))
+                     .drop("batch_id", "attempt"))
             tables = {name: spark.read.parquet(*paths) for name, paths in base.items()}
             changed, outcomes = apply_calls(tables, every, now)
             for name in APPENDED:

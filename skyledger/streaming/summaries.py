@@ -5,14 +5,18 @@ report current.  Progress and aggregation state live in the query's
 checkpoint, so a restarted query neither loses nor repeats input rows.
 
 Aggregating reports publish, per micro-batch, the keys whose totals changed
-(update mode) to ``changes/batch_id=<n>``; rewriting a batch's folder is
-idempotent, so a batch replayed after a failure cannot double count.  The
+(update mode) to ``changes/batch_id=<n>/attempt=<id>``.  A batch replayed
+after a failure writes the same totals again under a new attempt; the
+totals are absolute, not increments, so a repeated batch cannot double
+count, and nothing is overwritten.  The
 current report takes the newest totals of every key and joins them to the
 static dimension table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,7 +35,8 @@ def _run_update_stream(totals: DataFrame, out_root: str) -> None:
     changes = f"{out_root}/changes"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{changes}/batch_id={batch_id}/attempt={attempt}")
 
     query = (totals.writeStream.outputMode("update")
              .foreachBatch(publish)
@@ -48,7 +53,7 @@ def _latest_totals(spark: SparkSession, out_root: str, key: str, empty_schema: s
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
             return spark.createDataFrame([], empty_schema)
         raise
-    values = [c for c in changes.columns if c not in (key, "batch_id")]
+    values = [c for c in changes.columns if c not in (key, "batch_id", "attempt")]
     return (changes.groupBy(key)
             .agg(F.max_by(F.struct(*values), "batch_id").alias("_t"))
             .select(key, *[F.col(f"_t.{c}").alias(c) for c in values]))

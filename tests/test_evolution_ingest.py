@@ -80,7 +80,7 @@ def test_ingest_law_and_quarantine(spark):
     for name, r in counts.items():
         distinct = read_table(spark, root, name).distinct().count()
         assert r.rows_written + r.rows_quarantined == distinct, name
-    clean = spark.read.parquet(os.path.join(out, "booking_customer.parquet"))
+    clean = ingest.loaded_tables(spark, out)["booking_customer"]
     assert clean.where(F.col("first_name").isNull()).count() == 0
     assert clean.groupBy("email").count().where("count > 1 and email is not null").count() == 0
     again = {r.table_name: r for r in ingest.ingest_booking_tables(spark, root, out).collect()}
