@@ -87,24 +87,30 @@ def add_join_date_column(spark: SparkSession, env_root: str, customers: DataFram
     return widen(customers, effective_spec(spark, env_root, "booking_customer"))
 
 
-def seat_check_violations(flights: DataFrame) -> DataFrame:
-    """Flights whose stored seats break ``available_seats > 0`` (null passes)."""
-    return (flights.where(~F.coalesce(F.expr(SEAT_CHECK.sql), F.lit(True)))
-            .select("flight_id", "available_seats"))
+def check_violations(df: DataFrame, key: str, check: Check) -> DataFrame:
+    """Rows of ``df`` whose value breaks ``check`` (only FALSE fails; null passes): key and value."""
+    return df.where(~F.coalesce(F.expr(check.sql), F.lit(True))).select(key, check.column)
 
 
-def add_seat_check(spark: SparkSession, env_root: str, flights: DataFrame) -> DataFrame:
-    """Add the seat check to the flight rules unless existing rows break it.
+def add_check(spark: SparkSession, env_root: str, table_name: str, df: DataFrame, check: Check) -> DataFrame:
+    """Add ``check`` to a table's rules unless existing rows break it.
 
-    Returns the violating rows; with none, the check is recorded and later
-    writes enforce it.  Flight rows are never changed.
+    Returns the violating rows; with none, the check is recorded in the
+    environment and later writes enforce it.  Table rows are never changed,
+    and a refused check leaves the rules as they were.
     """
-    violations = seat_check_violations(flights)
+    spec = effective_spec(spark, env_root, table_name)
+    violations = check_violations(df, spec.key, check)
     if violations.limit(1).count() == 0:
-        record_rule(spark, env_root, "flight", "check", SEAT_CHECK.name, SEAT_CHECK.column, SEAT_CHECK.sql)
+        record_rule(spark, env_root, table_name, "check", check.name, check.column, check.sql)
     return violations
 
 
+def add_seat_check(spark: SparkSession, env_root: str, flights: DataFrame) -> DataFrame:
+    """Add the rule that flights keep more than zero seats; the flights that prevent it."""
+    return add_check(spark, env_root, "flight", flights, SEAT_CHECK)
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
 SEAT_CHECK_VIOLATIONS_SQL = "SELECT flight_id, available_seats FROM flight WHERE NOT (available_seats > 0)"
