@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from skyledger.operators.ranking import broadcast_if_small
 
 
-def collapse_copies(df: DataFrame, key: str) -> DataFrame:
-    """Collapse rows identical in every column to one row.
+def collapse_copies_with_repeats(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Collapse rows identical in every column to one row; also return the keys still repeated.
 
     Identical copies share their key, so only rows whose key is null or
     repeated need a distinct; the repeated keys are found with a map-side
     aggregate on the key column and every other row passes through without
-    a shuffle.
+    a shuffle.  The keys that remain repeated after collapsing (rows that
+    share a key but differ) come from the small set of repeated rows, so
+    a key check after the collapse needs no second pass over the table.
     """
     repeated = broadcast_if_small(
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where((F.col("_n") > 1) & F.col(key).isNotNull())
         .select(key), reuse=True)
     singles = df.where(F.col(key).isNotNull()).join(repeated, key, "left_anti")
     doubles = df.where(F.col(key).isNull()).unionByName(df.join(repeated, key, "left_semi")).distinct()
-    return singles.unionByName(doubles)
+    still = (doubles.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > 1).select(key))
+    return singles.unionByName(doubles), still
+
+
+def collapse_copies(df: DataFrame, key: str) -> DataFrame:
+    """Collapse rows identical in every column to one row (see :func:`collapse_copies_with_repeats`)."""
+    return collapse_copies_with_repeats(df, key)[0]
 
 
 def dedupe_call_log(calls: DataFrame) -> DataFrame:

@@ -211,21 +211,24 @@ def integrity_audit(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSp
 BROKEN = "broken_rules"
 
 
-def flag_broken_rows(tables: Mapping[str, DataFrame], spec: TableSpec, df: DataFrame | None = None) -> DataFrame:
+def flag_broken_rows(tables: Mapping[str, DataFrame], spec: TableSpec, df: DataFrame | None = None,
+                     repeated: DataFrame | None = None) -> DataFrame:
     """``df`` (default: the table itself) with ``broken_rules``: array<struct<rule, column_name>>.
 
     Key and unique repeats are judged within ``df``; references against the
     parent tables in ``tables``.  Repeated and missing value sets are joined
-    back with a size-checked broadcast.
+    back with a size-checked broadcast.  ``repeated`` may give the non-null
+    keys repeated in ``df`` when they are already known.
     """
     df = tables[spec.name] if df is None else df
     flags: list[Column] = []
     out = df
     for c in spec.required:
         flags.append(F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"))))
-    dup_keys = broadcast_if_small(repeated_keys(df, spec).where(F.col("key_value").isNotNull())
-                                  .select(F.col("key_value").alias("_pk"), F.lit(True).alias("_pk_dup")),
-                                  reuse=True)
+    if repeated is None:
+        repeated = repeated_keys(df, spec).where(F.col("key_value").isNotNull()).select("key_value")
+    dup_keys = broadcast_if_small(repeated.select(F.col(repeated.columns[0]).cast("long").alias("_pk"),
+                                                  F.lit(True).alias("_pk_dup")), reuse=True)
     out = out.join(dup_keys, F.col(spec.key).cast("long") == F.col("_pk"), "left").drop("_pk")
     flags.append(F.when(F.col(spec.key).isNull() | F.col("_pk_dup").isNotNull(),
                         F.struct(F.lit("primary_key").alias("rule"), F.lit(spec.key).alias("column_name"))))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.calls import collapse_copies
+from skyledger.operators.calls import collapse_copies_with_repeats
 from skyledger.operators.integrity import BROKEN, flag_broken_rows
 from skyledger.sources.catalog import BOOKING_TABLES
 from skyledger.sources.tables import check_destination, read_table, table_path, typed
@@ -37,8 +37,8 @@ def ingest_booking_tables(spark: SparkSession, source_root: str, out_root: str,
     outputs: dict[str, DataFrame] = {}
     for name in names:
         spec = BOOKING_TABLES[name]
-        collapsed = collapse_copies(raw[name], spec.key)
-        flagged = flag_broken_rows(raw, spec, collapsed)
+        collapsed, repeated = collapse_copies_with_repeats(raw[name], spec.key)
+        flagged = flag_broken_rows(raw, spec, collapsed, repeated)
         outputs[name] = typed(flagged.where(F.size(BROKEN) == 0), spec)
         outputs[f"{name}_quarantine"] = flagged.where(F.size(BROKEN) > 0).select(
             F.lit(name).alias("table_name"), BROKEN, F.struct(*spec.column_names).alias("row"))

@@ -8,7 +8,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck_rows, rows_of, seed_rows, table, ts, write_tables
+from conftest import data_dir, rows_of, seed_rows, table, ts, write_tables
 from pyspark.sql import functions as F
 
 from skyledger.operators import evolution, writes
