@@ -167,19 +167,34 @@ def check_length(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
 
 # ----------------------------------------------------------------------------- audit
 
+def _row_rule_counts(df: DataFrame, spec: TableSpec) -> DataFrame | None:
+    """Not-null, check and length violations of one table, counted in a single scan."""
+    rules = ([("not_null", c, F.col(c).isNull()) for c in spec.required]
+             + [("check", chk.column, ~F.coalesce(F.expr(chk.sql), F.lit(True))) for chk in spec.checks]
+             + [("length", c, exceeds_limit(c, n)) for c, n in spec.lengths])
+    if not rules:
+        return None
+    counts = df.agg(*[F.count_if(cond).alias(f"_r{i}") for i, (_, _, cond) in enumerate(rules)])
+    cells = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                               F.col(f"_r{i}").alias("violations"))
+                      for i, (rule, column, _) in enumerate(rules)])
+    return (counts.select(F.explode(cells).alias("v"))
+            .select(F.lit(spec.name).alias("table_name"), "v.rule", "v.column_name", "v.violations"))
+
+
 def integrity_audit(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
     """Violations per (table, rule, column) over all declared rules; repeated rows each count.
 
-    Built from aggregates only: key and value repeats sum their row counts,
-    missing references sum the per-value counts of the child column.
+    Built from aggregates only: row-local rules are conditional counts of
+    one scan per table, key and value repeats sum their row counts, missing
+    references sum the per-value counts of the child column.
     """
     parts: list[DataFrame] = []
     for name, spec in specs.items():
         df = tables[name]
-        nn = not_null_violations(df, spec)
-        if nn is not None:
-            parts.append(nn.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("violations"))
-                         .select("table_name", F.lit("not_null").alias("rule"), "column_name", "violations"))
+        local = _row_rule_counts(df, spec)
+        if local is not None:
+            parts.append(local)
         parts.append(repeated_keys(df, spec).agg(F.sum("row_count").alias("violations"))
                      .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
                              F.lit(spec.key).alias("column_name"), "violations"))
@@ -192,15 +207,6 @@ def integrity_audit(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSp
                          .agg(F.sum("row_count").alias("violations"))
                          .select(F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"),
                                  F.lit(fk.column).alias("column_name"), "violations"))
-        for check in spec.checks:
-            parts.append(df.where(~F.coalesce(F.expr(check.sql), F.lit(True)))
-                         .agg(F.count(F.lit(1)).alias("violations"))
-                         .select(F.lit(name).alias("table_name"), F.lit("check").alias("rule"),
-                                 F.lit(check.column).alias("column_name"), "violations"))
-        ln = length_violations(df, spec)
-        if ln is not None:
-            parts.append(ln.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("violations"))
-                         .select("table_name", F.lit("length").alias("rule"), "column_name", "violations"))
     return (union_all(parts)
             .where(F.col("violations") > 0)
             .select("table_name", "rule", "column_name", F.col("violations").cast("long").alias("violations")))
