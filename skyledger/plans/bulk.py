@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import procedures as P
 from skyledger.sources.tables import check_destination, read_table, table_path
-from skyledger.sources.versions import TableVersions
+from skyledger.sources.versions import Append, TableVersions
 
 # Which tables each procedure reads, and the name its main output is published under.
 READS = {
@@ -19,6 +19,11 @@ READS = {
     P.ADD_MAINTENANCE_LOG: ["flight", "maintenance_log"],
     P.RECORD_FEEDBACK: ["booking_customer", "customer_feedback"],
 }
+APPENDS = {
+    P.APPLY_DISCOUNT: {"order_audit_log": "audit"},
+    P.ADD_MAINTENANCE_LOG: {"maintenance_log": "maintenance_log_new_rows"},
+    P.RECORD_FEEDBACK: {"customer_feedback": "customer_feedback_new_rows"},
+}
 PUBLISHES = {
     P.UPDATE_ORDER_STATUS: "booking_order",
     P.UPDATE_AVAILABLE_SEATS: "flight",
@@ -51,8 +56,9 @@ def publish_procedure(spark: SparkSession, source_root: str, out_root: str, proc
 
     The main table, the rejected calls (seq, reason), the accepted count and,
     for discounts, the audit rows and detailed rejections are committed as
-    one version: readers see all of them or none.  Returns the committed
-    outputs read back.
+    one version: readers see all of them or none.  Appending procedures
+    also commit the appended table (the given rows plus the new part).
+    Returns the committed outputs read back.
     """
     tables = {name: read_table(spark, source_root, name) for name in READS[procedure]}
     calls = read_table(spark, source_root, "procedure_call")
@@ -61,6 +67,9 @@ def publish_procedure(spark: SparkSession, source_root: str, out_root: str, proc
                "rejected_calls": result.rejected,
                "accepted_count": result.accepted_count}
     outputs.update(result.extra)
+    # Appended tables: the given rows stay where they are, the new rows become a part of their own.
+    for table, rows in APPENDS.get(procedure, {}).items():
+        outputs[table] = Append(outputs[rows], base=[table_path(source_root, table)])
     sources = [table_path(source_root, n) for n in [*READS[procedure], "procedure_call"]]
     check_destination(out_root, sources)
     store = TableVersions(spark, out_root)
