@@ -21,8 +21,9 @@ from skyledger.session import materialize
 # Largest number of rows a derived frame may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-# Default slice width for ``seq``-ordered data: at most this many calls per slice.
-SEQ_SLICE = 1 << 16
+# Default slice width for ``seq``-ordered data: at most this many calls per slice, and one
+# slice-table row per this many ``seq`` values.
+SEQ_SLICE = 1 << 20
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, reuse: bool = True) -> DataFrame:

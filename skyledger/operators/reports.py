@@ -122,8 +122,9 @@ def customer_flight_history(orders: DataFrame, flights: DataFrame, p_customer_id
             .orderBy(F.asc_nulls_last("order_date"), F.asc("order_id")))
 
 
-# Width of the order-date slices used to number a customer's orders in parallel.
-HISTORY_SLICE_SECONDS = 7 * 24 * 3600
+# Width of the order-date slices used to number a customer's orders in parallel.  An hour keeps
+# both the rows of the busiest customer in one slice and that customer's slice count small.
+HISTORY_SLICE_SECONDS = 3600
 NULL_DATE_SLICE = 1 << 40
 
 
@@ -131,7 +132,7 @@ def customer_flight_history_all(customers: DataFrame, orders: DataFrame, flights
     """Flight history of every customer, with each order's 1-based position in it.
 
     The position follows ``order_date`` ascending (nulls last), then
-    ``order_id``.  It is computed by :func:`grouped_position` over weekly
+    ``order_id``.  It is computed by :func:`grouped_position` over hourly
     date slices, so a customer holding a large share of all orders is
     numbered by many tasks instead of one.
     """
