@@ -192,9 +192,14 @@ def _discount_start(row):
     return row.total_amount
 
 
+def _missing(value) -> bool:
+    """Arrow hands a null decimal to pandas as None, or as NaN in an all-null batch column."""
+    return value is None or isinstance(value, float)
+
+
 def _discount_step(value, row):
     pct = row.pct
-    if value is None or pct is None or (isinstance(value, float)) or (isinstance(pct, float)):
+    if _missing(value) or _missing(pct):
         # A null total or percentage makes the total null; null never overflows.
         return None, {"seq": int(row.seq), "order_id": int(row.order_id), "outcome": ACCEPTED, "value": None}
     with localcontext() as ctx:
