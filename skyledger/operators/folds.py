@@ -36,8 +36,8 @@ def ordered_fold(df: DataFrame, key: str, order: str, start: Callable[[Any], Any
     ``start(row)`` gives the state before the first row of a key;
     ``step(state, row)`` returns the new state and one output record.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(partitions, key).sortWithinPartitions(key, order)
+    # Partitioned by key without a fixed count, so adaptive execution may merge small partitions.
+    ordered = df.repartition(key).sortWithinPartitions(key, order)
     names = [f.name for f in _parse_datatype_string(schema).fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
