@@ -3,8 +3,9 @@
 A pre-token here is a run of characters without ASCII white space; the
 tokenizer never joins characters across white space and drops it, so a text's
 token count is the sum over its pre-tokens.  The first tier is a table of the
-corpus's frequent pre-tokens, sent to every executor.  The second is a cache in
-each Python worker, filled by encoding what the first tier misses.  Texts and
+corpus's frequent pre-tokens, sent to every executor, with which each Python
+worker starts.  The second is the worker's own cache, filled by encoding what
+the first tier misses.  Texts and
 their pre-tokens never leave their task.
 """
 
@@ -80,11 +81,12 @@ def token_counts(docs: DataFrame, tokenizer_file: str = "word_bpe_49k.json", fol
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, library = open_tokenizer(tokenizer)
-        known, cache = frequent.value, _caches.setdefault(key, {})
+        cache = _caches.setdefault(key, {})
+        cache.update(frequent.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
-                totals = _totals(part.column(1).to_pylist(), known, cache, library)
+                totals = _totals(part.column(1).to_pylist(), cache, library)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(totals, pa.int64())], ["doc_id", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -94,20 +96,21 @@ def token_counts(docs: DataFrame, tokenizer_file: str = "word_bpe_49k.json", fol
     return counted.select("doc_id.doc_id", "doc_id.n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-def _totals(texts: list[str | None], known: dict[str, int], cache: dict[str, int], library) -> list[int]:
-    """Token counts of some texts; encodes each pre-token that no tier knows once."""
+def _totals(texts: list[str | None], cache: dict[str, int], library) -> list[int]:
+    """Token counts of some texts; encodes each pre-token that isn't known yet once.
+
+    A full cache takes new pre-tokens for this call only.
+    """
     words = [pre_tokens(text or "") for text in texts]
-    missing = {word for each in words for word in each if word not in known and word not in cache}
-    lengths = cache
+    missing = set().union(*words).difference(cache)
+    full = len(cache) >= CACHED
     if missing:
         parts = {word: split_word(word) for word in missing}
-        new = list({part for pair in parts.values() for part in pair if part and part not in known and part not in cache})
-        lengths_of = dict(zip(new, map(len, library.encode_batch_fast(new, add_special_tokens=False))))
-        find = lambda part: known.get(part) or cache.get(part) or lengths_of.get(part, 0)
-        found = {word: find(head) + find(rest) for word, (head, rest) in parts.items()}
-        if len(cache) < CACHED:
-            cache.update(lengths_of)
-            cache.update(found)
-        else:
-            lengths = {word: cache[word] for each in words for word in each if word in cache} | found
-    return [sum(known[word] if word in known else lengths[word] for word in each) for each in words]
+        new = list({part for pair in parts.values() for part in pair}.difference(cache))
+        cache.update(zip(new, map(len, library.encode_batch_fast(new, add_special_tokens=False))))
+        cache.update({word: cache[head] + cache[rest] for word, (head, rest) in parts.items() if rest})
+    totals = [sum(map(cache.__getitem__, each)) for each in words]
+    if full and missing:
+        for word in missing.union(new):
+            del cache[word]
+    return totals
