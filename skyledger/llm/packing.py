@@ -13,6 +13,7 @@ length.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ from skyledger.llm.storage import saved
 from skyledger.llm.tokenizer_files import open_tokenizer, share_tokenizer, split_word
 
 SEQUENCE_LENGTH = 2048
-CACHED = 500_000
+CACHED = 1_000_000
 RANK_SLICE = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -35,36 +36,35 @@ _caches: dict[str, dict[str, bytes]] = {}
 
 def _encode(library, texts: list[str]) -> list[bytes]:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return [b"".join(i.to_bytes(4, "little") for i in x.ids)
-            for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+    encoded = library.encode_batch_fast(texts, add_special_tokens=False)
+    return [struct.pack(f"<{len(x)}I", *x.ids) for x in encoded]
 
 
-def token_bytes(texts: list[str], library, cache: dict[str, bytes]) -> Iterator[bytes]:
+def token_bytes(texts: list[str], library, cache: dict[str, bytes]) -> list[bytes]:
     """The token ids of each whole text, four bytes an id.
 
     The byte-level tokenizer starts a new pre-token at a space that follows a
     visible character, so the words between such spaces are encoded once and
-    kept.  A text with other runs of white space is encoded as a whole.
+    kept.  A text with other runs of white space is encoded as a whole.  A full
+    cache takes new words for this call only.
     """
     split = [None if _gap(text) else text.split(" ") for text in texts]
-    missing = {word for words in split if words for word in words[1:] if word not in cache}
-    own = cache
+    firsts = _encode(library, [text if words is None else words.pop(0) for text, words in zip(texts, split)])
+    missing = set().union(*filter(None, split)).difference(cache)
+    full = len(cache) >= CACHED
     if missing:
         parts = {word: split_word(word) for word in missing}
-        heads = list({head for head, _ in parts.values() if head not in cache})
-        rests = list({rest for _, rest in parts.values() if rest})
-        head_ids = dict(zip(heads, _encode(library, [" " + head for head in heads])))
+        heads = list({head for head, _ in parts.values()}.difference(cache))
+        rests = list({rest for _, rest in parts.values()})
+        cache.update(zip(heads, _encode(library, [" " + head for head in heads])))
         rest_ids = dict(zip(rests, _encode(library, rests)))
-        found = {word: (cache.get(head) or head_ids[head]) + rest_ids.get(rest, b"")
-                 for word, (head, rest) in parts.items()}
-        if len(cache) < CACHED:
-            cache.update(head_ids)
-            cache.update(found)
-        else:
-            own = {word: cache[word] for words in split if words for word in words[1:] if word in cache} | found
-    firsts = _encode(library, [text if words is None else words[0] for text, words in zip(texts, split)])
-    for first, words in zip(firsts, split):
-        yield first if words is None else b"".join([first, *map(own.__getitem__, words[1:])])
+        cache.update({word: cache[head] + rest_ids[rest] for word, (head, rest) in parts.items() if rest})
+    found = [first if words is None else first + b"".join(map(cache.__getitem__, words))
+             for first, words in zip(firsts, split)]
+    if full and missing:
+        for word in missing.union(heads):
+            del cache[word]
+    return found
 
 
 def pieces(docs: DataFrame, tokenizer: Broadcast, end_id: int, length: int) -> DataFrame:
