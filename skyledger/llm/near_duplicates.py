@@ -7,9 +7,9 @@
    rank among a document's places, all moved on by k.
 3. Coordinates are banded.  Classes that agree on a whole band share a bucket.
 4. Each class is compared exactly with the smallest member of its buckets.
-   Buckets whose members then still lie in different components are compared
-   member by member across components, as far as distances to the common
-   member leave a link possible.
+   Where a bucket's members then still lie in different components, blocks of
+   them are compared across components inside tasks that hand on nothing but
+   the links they find.
 5. Components of the confirmed links are the groups of near duplicates.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ SIMILARITY_PERCENT = 75
 BANDS = 40
 ROWS = 5
 PLACES = 1 << 20
+BLOCK = 1_500
 
 _WEIGHTS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHORT = mix(np.arange(101, 101 + WORDS, dtype=np.uint64))
@@ -153,9 +155,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                            .distinct()), "compared")
     links = first.where("linked").select("a", "b")
     groups = saved(connected_components(links), "groups")
-    second = compared(docs, _open_pairs(buckets, first, groups))
-    links = links.unionByName(second.where("linked").select("a", "b"))
-    groups = connected_components(links)
+    groups = connected_components(links.unionByName(_remaining_links(docs, buckets, first, groups)))
 
     members = described.join(classes.select(*same, "id"), same, "left").join(
         groups.select(F.col("node").alias("id"), "component"), "id", "left")
@@ -164,23 +164,64 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                           (component == F.col("doc_id")).alias("kept"))
 
 
-def _open_pairs(buckets: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, lie in different components and may still be linked.
+def _remaining_links(docs: DataFrame, buckets: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (a, b) between members of a bucket that lie in different components so far.
 
-    The Jaccard distance is a metric: two members whose distances to their
-    bucket's hub differ by more than the allowed distance can't be linked.
+    A large bucket is dealt into parts, and every two parts meet in a task.
     """
-    placed = (buckets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-              .join(first.select(F.col("a").alias("hub"), F.col("b").alias("id"), "similarity"), ["hub", "id"], "left")
-              .select("bucket", "id", "hub", "n_shingles", F.coalesce("component", "id").alias("component"),
-                      F.coalesce("similarity", F.lit(1.0)).alias("similarity")))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = saved(placed.where("id <> hub").join(mixed, "bucket", "left_semi"), "open")
-    one, other = placed.alias("one"), placed.alias("other")
+    placed = (buckets.where("id <> hub").join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+              .join(first.select(F.col("a").alias("hub"), F.col("b").alias("id"), "similarity"), ["hub", "id"])
+              .select("bucket", "id", F.coalesce("component", "id").alias("component"), "similarity"))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                          F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+             .where("x < y").select("bucket", "parts"))
+    placed = saved(placed.join(mixed, "bucket"), "open")
+    texts = docs.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = texts.select("doc_id", "text").mapInArrow(_sets, "id long, shingles binary")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    dealt = (placed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+             .join(sets, "id"))
+    return dealt.groupBy("bucket", "low", "high").applyInPandas(_links_across, "a long, b long")
+
+
+def _links_across(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links across components in one block; one for each document and component suffices.
+
+    A pair is compared in the first of its common buckets only.  The Jaccard
+    distance is a metric: two members whose distances to the bucket's smallest
+    member differ by more than a link's distance can't be linked.
+    """
+    rows = rows.sort_values("id")
+    ids, groups, near = rows["id"].to_numpy(), rows["component"].to_numpy(), rows["similarity"].to_numpy()
+    part, crossing = rows["part"].to_numpy(), rows["low"].iloc[0] != rows["high"].iloc[0]
+    sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    known, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    bands = np.stack([band_keys(x) for x in sets])
+    earlier = bands[:, :int(np.flatnonzero(bands[0] == rows["bucket"].iloc[0])[0])]
+    values, counts = np.unique(groups, return_counts=True)
+    largest = groups == values[counts.argmax()]
     reach = 1 - SIMILARITY_PERCENT / 100 + 1e-9
-    return (one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.id") < F.col("other.id"))
-                     & (F.col("one.component") != F.col("other.component"))
-                     & (100 * F.least("one.n_shingles", "other.n_shingles")
-                        >= SIMILARITY_PERCENT * F.greatest("one.n_shingles", "other.n_shingles"))
-                     & (F.abs(F.col("one.similarity") - F.col("other.similarity")) <= reach))
-            .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct())
+    held = np.zeros(len(known), bool)
+    links = []
+    for i in np.flatnonzero(~largest):
+        open_to = (groups != groups[i]) & (np.abs(near - near[i]) <= reach)
+        open_to &= 100 * np.minimum(sizes, sizes[i]) >= SIMILARITY_PERCENT * np.maximum(sizes, sizes[i])
+        open_to &= largest | (np.arange(len(ids)) > i)
+        if crossing:
+            open_to &= part != part[i]
+        others = np.flatnonzero(open_to)
+        others = others[~(earlier[others] == earlier[i]).any(axis=1)]
+        if not len(others):
+            continue
+        own = shingles[starts[i]:starts[i] + sizes[i]]
+        held[own] = True
+        ends = np.cumsum(sizes[others])
+        places = np.arange(ends[-1]) + np.repeat(starts[others] - ends + sizes[others], sizes[others])
+        shared = np.add.reduceat(held[shingles[places]].astype(np.int64), ends - sizes[others])
+        held[own] = False
+        linked = others[100 * shared >= SIMILARITY_PERCENT * (sizes[others] + sizes[i] - shared)]
+        links += [(ids[i], ids[j]) for j in linked[np.unique(groups[linked], return_index=True)[1]]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
