@@ -25,7 +25,7 @@ from skyledger.llm.storage import saved
 
 SLOTS = 1 << 16
 TARGET_TEXTS = 20_000
-SMOOTHING = 1.0
+SHRINKAGE = 40.0
 FLOOR = -3.3
 SHARPNESS = 5.0
 BINS = 2_000
@@ -66,24 +66,33 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
 
-def log_probabilities(texts: DataFrame) -> np.ndarray:
-    """The n-gram model of a table of texts: log probability of every slot.
+def slot_counts(texts: DataFrame) -> np.ndarray:
+    """How often each slot occurs in a table of texts.
 
     Each task adds up its own texts; the tasks' tables are added in groups, so
     that few of them reach the driver.
     """
     tables = texts.select("text").mapInArrow(_count, "counts binary")
     groups = max(1, math.isqrt(texts.rdd.getNumPartitions()))
-    counts = np.full(SLOTS, SMOOTHING)
+    counts = np.zeros(SLOTS)
     for row in tables.repartition(groups).mapInArrow(_add, "counts binary").toLocalIterator():
         counts += np.frombuffer(row.counts, np.int64)
-    return np.log(counts / counts.sum())
+    return counts
+
+
+def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log of each slot's probability in the target model over that in the raw one.
+
+    Both counts are shrunk towards what the raw model expects of as many target
+    n-grams: a rare n-gram that the target texts happen to lack says nothing.
+    """
+    expected = raw * (target.sum() / max(1.0, raw.sum()))
+    return np.log((target + SHRINKAGE) / (expected + SHRINKAGE))
 
 
 def importance(docs: DataFrame, target: DataFrame) -> DataFrame:
     """doc_id, n_grams and log_importance of every row of ``docs``; ``target`` holds the target texts."""
-    models = log_probabilities(target) - log_probabilities(docs) if target.take(1) else np.zeros(SLOTS)
-    ratio = docs.sparkSession.sparkContext.broadcast(models)
+    ratio = docs.sparkSession.sparkContext.broadcast(log_ratio(slot_counts(target), slot_counts(docs)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
