@@ -94,6 +94,27 @@ def upcoming_flights_by_period(spark: SparkSession, root: str) -> DataFrame:
     return reports.flights_by_period(_t(spark, root, "flight"), ranges)
 
 
+def flight_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets booked per flight against its seats, flagging overbooked flights."""
+    return reports.flight_load(_t(spark, root, "flight"), _t(spark, root, "booking_order"))
+
+
+def route_distance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of every flight by the route list, showing missing and contrary entries."""
+    return reports.route_distances(_t(spark, root, "flight"), _t(spark, root, "flight_route"))
+
+
+def monthly_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, tickets and revenue per calendar month and airline."""
+    use_utc(spark)
+    return reports.monthly_sales(_t(spark, root, "booking_order"), _t(spark, root, "flight"))
+
+
+def discount_usage_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often and when each discount code was redeemed."""
+    return reports.discount_usage(_t(spark, root, "order_audit_log"), _t(spark, root, "discount_code"))
+
+
 # ----------------------------------------------------------------------------- integrity
 
 ALL_TABLES = list(BOOKING_TABLES)
@@ -361,15 +382,16 @@ def normalize_booking_text(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     out = new_run_dir(spark, "normalize_booking_text")
-    orders, flights = _t(spark, root, "booking_order"), _t(spark, root, "flight")
-    parents = _tables(spark, root, ["booking_customer", "flight"])
+    orders, order_spec = evolution.read_current(spark, root, "booking_order")
+    flights, flight_spec = evolution.read_current(spark, root, "flight")
+    parents = {"booking_customer": evolution.read_current(spark, root, "booking_customer")[0], "flight": flights}
     status = F.initcap(F.trim(F.col("status")))
     new_orders, rejected_orders = writes.update_rows(
-        BOOKING_TABLES["booking_order"], orders, ~F.col("status").eqNullSafe(status), {"status": status}, parents)
+        order_spec, orders, ~F.col("status").eqNullSafe(status), {"status": status}, parents)
     names = ["airline", "departure_city", "arrival_city"]
     differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.trim(F.col(c))) for c in names])
     new_flights, rejected_flights = writes.update_rows(
-        BOOKING_TABLES["flight"], flights, differs, {c: F.trim(F.col(c)) for c in names}, parents)
+        flight_spec, flights, differs, {c: F.trim(F.col(c)) for c in names}, parents)
     sources = [table_path(root, n) for n in ["booking_order", "flight", "booking_customer"]]
     orders_path = write_table(new_orders, out, "booking_order", sources=sources)
     flights_path = write_table(new_flights, out, "flight", sources=sources)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.integrity import BROKEN, flag_broken_rows
 from skyledger.sources.catalog import BOOKING_TABLES, JOIN_DATE, PROMOTION, SEAT_CHECK, Check, TableSpec
+from skyledger.sources.tables import read_table
 
 RULES_SCHEMA = "table_name string, kind string, name string, column_name string, detail string"
 
@@ -53,6 +54,12 @@ def effective_spec(spark: SparkSession, env_root: str, table_name: str) -> Table
     return spec
 
 
+def read_current(spark: SparkSession, env_root: str, table_name: str) -> tuple[DataFrame, TableSpec]:
+    """A table of the environment and the rules in force there, for reports and for writes alike."""
+    spec = effective_spec(spark, env_root, table_name)
+    return read_table(spark, env_root, table_name, spec), spec
+
+
 def create_promotion_table(promotions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split promotion rows into those the promotions table accepts and the rejected ones.
 

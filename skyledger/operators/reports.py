@@ -12,7 +12,7 @@ from __future__ import annotations
 import calendar
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import exact_mean
@@ -188,22 +188,86 @@ def calendar_ranges(spark: SparkSession, first_year: int, last_year: int) -> Dat
 def flights_by_period(flights: DataFrame, ranges: DataFrame) -> DataFrame:
     """Set form of :func:`upcoming_flights`: one row per (range, flight departing in it).
 
-    Each flight is matched only against the ranges that can hold its
-    departure: a month range starts on the first of its month and a
-    quarter range on the first of its quarter, so the join is an equi-join
-    on the truncated departure time plus the range check, never a
-    comparison of every flight with every range.
+    Ranges may overlap and begin at any time.  Each is split into the calendar
+    months that it touches, so flights and ranges meet by month before the
+    exact bounds are compared, never every flight with every range.  Ranges
+    with a null bound or a start after their end match nothing.
     """
+    def month(time: str) -> Column:
+        return F.year(time) * 12 + F.month(time)
+
     f = flights.where(F.col("departure_time").isNotNull()).select(
-        "flight_id", "departure_time", "price", "available_seats")
-    starts = f.select("*", F.explode(F.array_distinct(F.array(
-        F.date_trunc("month", "departure_time"), F.date_trunc("quarter", "departure_time")))).alias("range_start"))
-    r = ranges.select("range_start", "range_end")
-    return (starts.join(F.broadcast(r), "range_start", "inner")
-            .where(F.col("departure_time").between(F.col("range_start"), F.col("range_end")))
+        "flight_id", "departure_time", "price", "available_seats", month("departure_time").alias("month"))
+    r = (ranges.where("range_start <= range_end").select("range_start", "range_end")
+         .withColumn("month", F.explode(F.sequence(month("range_start"), month("range_end")))))
+    return (f.join(r, "month").where(F.col("departure_time").between(F.col("range_start"), F.col("range_end")))
             .select("range_start", "range_end", "flight_id", "departure_time", "price", "available_seats"))
 
 
+def flight_load(flights: DataFrame, orders: DataFrame) -> DataFrame:
+    """Tickets booked per flight against its seats; overbooked is null where the seats are unknown.
+
+    Every order counts as stored.  Orders are summed up per flight before the
+    join, so a busy flight is one row.
+    """
+    booked = (orders.where(F.col("flight_id").isNotNull()).groupBy("flight_id")
+              .agg(F.sum(F.col("ticket_quantity").cast("long")).alias("booked")))
+    tickets = F.coalesce("booked", F.lit(0)).cast("long")
+    return (flights.select("flight_id", "departure_time", "available_seats").join(booked, "flight_id", "left")
+            .select("flight_id", "departure_time", tickets.alias("tickets_booked"), "available_seats",
+                    (tickets > F.col("available_seats")).alias("overbooked")))
+
+
+def route_distances(flights: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every flight's distance by its pair of cities, whatever their case and outer spaces.
+
+    Of several listed distances the one with the lowest route id is used;
+    ``distances_listed`` tells how many different ones there are.
+    """
+    def city(column: str) -> Column:
+        return F.lower(F.trim(column))
+
+    listed = (routes.where("distance > 0 and departure_city is not null and arrival_city is not null")
+              .groupBy(city("departure_city").alias("from_city"), city("arrival_city").alias("to_city"))
+              .agg(F.min(F.struct("routeid", "distance")).alias("route"), F.countDistinct("distance").alias("distances")))
+    fits = (city("departure_city") == F.col("from_city")) & (city("arrival_city") == F.col("to_city"))
+    return (flights.select("flight_id", "departure_city", "arrival_city").join(listed, fits, "left")
+            .select("flight_id", "departure_city", "arrival_city", "route.routeid", "route.distance",
+                    F.coalesce("distances", F.lit(0)).cast("long").alias("distances_listed")))
+
+
+def monthly_sales(orders: DataFrame, flights: DataFrame) -> DataFrame:
+    """Orders, tickets and revenue per calendar month (UTC) and airline; null is a group of its own.
+
+    Orders are summed up per month and flight before the flights' airlines are
+    joined.
+    """
+    per_flight = (orders.groupBy(F.trunc(F.col("order_date").cast("date"), "month").alias("month"), "flight_id")
+                  .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("ticket_quantity").cast("long")).alias("tickets"),
+                       F.sum("total_amount").alias("revenue")))
+    return (per_flight.join(flights.select("flight_id", F.trim("airline").alias("airline")), "flight_id", "left")
+            .groupBy("month", "airline")
+            .agg(F.sum("orders").alias("orders"), F.coalesce(F.sum("tickets"), F.lit(0)).cast("long").alias("tickets"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue")))
+
+
+DISCOUNT_NOTE = r"(?s)\ADiscount (.*) applied with (?:-?[0-9]+\.[0-9]{2})?% off\.\z"
+
+
+def discount_usage(audit_log: DataFrame, codes: DataFrame) -> DataFrame:
+    """Redemptions per discount code by the audit log, with unused codes and codes no longer listed."""
+    note = F.col("change_description")
+    used = (audit_log.where(note.rlike(DISCOUNT_NOTE)).select(F.regexp_extract(note, DISCOUNT_NOTE, 1).alias("code"),
+                                                             "order_id", "change_date")
+            .groupBy("code").agg(F.count(F.lit(1)).alias("redemptions"), F.countDistinct("order_id").alias("orders"),
+                                 F.min("change_date").alias("first_used"), F.max("change_date").alias("last_used")))
+    listed = codes.select("code").where("code is not null").distinct().withColumn("listed", F.lit(True))
+    return used.join(listed, "code", "full").select(
+        "code", F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.coalesce("redemptions", F.lit(0)).cast("long").alias("redemptions"),
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), "first_used", "last_used")
+
+
 # ----------------------------------------------------------------------------- reference SQL
 # Plain SQL statements of the reports over tables registered under their own
 # names, used by the tests as an independent statement of each result.
@@ -274,3 +338,39 @@ ranges AS (
 SELECT r.range_start, r.range_end, f.flight_id, f.departure_time, f.price, f.available_seats
 FROM ranges r JOIN flight f ON f.departure_time BETWEEN r.range_start AND r.range_end
 """
+
+FLIGHT_LOAD_SQL = """
+SELECT f.flight_id, f.departure_time, CAST(coalesce(sum(o.ticket_quantity), 0) AS BIGINT) AS tickets_booked,
+       f.available_seats, coalesce(sum(o.ticket_quantity), 0) > f.available_seats AS overbooked
+FROM flight f LEFT JOIN booking_order o ON o.flight_id = f.flight_id
+GROUP BY f.flight_id, f.departure_time, f.available_seats
+"""
+
+ROUTE_DISTANCES_SQL = """
+SELECT f.flight_id, f.departure_city, f.arrival_city, min(r.routeid) AS routeid,
+       arg_min(r.distance, r.routeid) AS distance, count(DISTINCT r.distance) AS distances_listed
+FROM flight f LEFT JOIN flight_route r
+  ON r.distance > 0 AND lower(trim(r.departure_city, ' ')) = lower(trim(f.departure_city, ' '))
+ AND lower(trim(r.arrival_city, ' ')) = lower(trim(f.arrival_city, ' '))
+GROUP BY f.flight_id, f.departure_city, f.arrival_city
+"""
+
+MONTHLY_SALES_SQL = """
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, trim(f.airline, ' ') AS airline, count(*) AS orders,
+       CAST(coalesce(sum(o.ticket_quantity), 0) AS BIGINT) AS tickets,
+       CAST(coalesce(sum(o.total_amount), 0) AS DECIMAL(20, 2)) AS revenue
+FROM booking_order o LEFT JOIN flight f ON f.flight_id = o.flight_id
+GROUP BY ALL
+"""
+
+DISCOUNT_USAGE_SQL = r"""
+WITH used AS (
+  SELECT regexp_extract(change_description, '^Discount (.*) applied with (-?[0-9]+\.[0-9][0-9])?% off\.$', 1, 's') AS code,
+         order_id, change_date
+  FROM order_audit_log
+  WHERE regexp_full_match(change_description, 'Discount .* applied with (-?[0-9]+\.[0-9][0-9])?% off\.', 's')),
+codes AS (SELECT code FROM used UNION SELECT code FROM discount_code WHERE code IS NOT NULL)
+SELECT c.code, c.code IN (SELECT code FROM discount_code) AS listed, count(u.code) AS redemptions,
+       count(DISTINCT u.order_id) AS orders, min(u.change_date) AS first_used, max(u.change_date) AS last_used
+FROM codes c LEFT JOIN used u ON u.code = c.code GROUP BY c.code
+"""

@@ -134,8 +134,9 @@ def update_rows(spec: TableSpec, table: DataFrame, where: Column | str, assignme
 
     New values are checked against the table's rules (types, required
     columns, lengths, checks, references, unique values); a row that would
-    break one keeps its old values and is reported.  No match is not an
-    error.
+    break one keeps its old values and is reported.  A unique value that
+    another row holds before the update can't be taken, even if that row gives
+    it up in the same update.  No match is not an error.
     """
     if spec.key in assignments:
         raise ValueError(f"{spec.name}.{spec.key} is generated and cannot be updated")
@@ -156,14 +157,23 @@ def update_rows(spec: TableSpec, table: DataFrame, where: Column | str, assignme
     for c in spec.unique:
         if c not in assignments:
             continue
-        final_value = F.when(F.col("outcome") == ACCEPTED, _fit(spec, c, F.col(c))).otherwise(F.col(f"_old_{c}"))
-        staged = staged.withColumn("_v", final_value)
-        repeated = broadcast_if_small(staged.where(F.col("_v").isNotNull()).groupBy("_v").count()
-                                      .where(F.col("count") > 1).select("_v", F.lit(True).alias("_dup")))
-        staged = (staged.join(repeated, "_v", "left")
-                  .withColumn("outcome", F.when((F.col("outcome") == ACCEPTED) & F.col("_dup").isNotNull(),
+        # A new value may equal neither another row's new value nor one that another row held
+        # before: whichever rows are refused in the end, no value is then held twice.
+        new = F.when(F.col("outcome") == ACCEPTED, _fit(spec, c, F.col(c)))
+        staged = staged.withColumn("_v", new)
+        values = staged.select(F.explode(F.array(
+            F.struct(F.col(f"_old_{c}").alias("_v"), F.lit(1).alias("before"), F.lit(0).alias("after")),
+            F.struct(F.col("_v"), F.lit(0).alias("before"), F.lit(1).alias("after")))).alias("x")).select("x.*")
+        contested = broadcast_if_small(
+            values.where(F.col("_v").isNotNull()).groupBy("_v")
+            .agg(F.sum("before").alias("_before"), F.sum("after").alias("_after"))
+            .where("_after > 1 or (_after = 1 and _before > 0)"))
+        own = F.coalesce((F.col(f"_old_{c}") == F.col("_v")).cast("int"), F.lit(0))
+        clash = (F.col("_after") > 1) | (F.col("_before") > own)
+        staged = (staged.join(contested, "_v", "left")
+                  .withColumn("outcome", F.when((F.col("outcome") == ACCEPTED) & F.coalesce(clash, F.lit(False)),
                                                 F.lit(f"unique:{c}")).otherwise(F.col("outcome")))
-                  .drop("_v", "_dup"))
+                  .drop("_v", "_before", "_after"))
     ok = F.col("outcome") == ACCEPTED
     result = staged.select(*[
         (F.when(ok, _fit(spec, c, F.col(c))).otherwise(F.col(f"_old_{c}")) if c in assignments else F.col(c)).alias(c)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.calls import collapse_copies_with_repeats
 from skyledger.operators.integrity import BROKEN, flag_broken_rows
 from skyledger.sources.catalog import BOOKING_TABLES
-from skyledger.sources.tables import check_destination, read_table, table_path, typed
+from skyledger.sources.tables import check_destination, check_part_files, read_table, table_path, typed
 from skyledger.sources.versions import TableVersions
 
 
@@ -31,6 +31,8 @@ def ingest_booking_tables(spark: SparkSession, source_root: str, out_root: str,
                           names: list[str] | None = None) -> DataFrame:
     """Run the load; one row per table: rows_read, rows_written, rows_quarantined."""
     names = names or list(BOOKING_TABLES)
+    for name in names:
+        check_part_files(spark, source_root, name)
     raw = {name: read_table(spark, source_root, name) for name in names}  # validates every schema first
     sources = [table_path(source_root, name) for name in names]
     check_destination(out_root, sources)

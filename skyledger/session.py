@@ -47,12 +47,13 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Uses ``spark.checkpoint.dir`` as configured for the cluster.  Only a local
-    session without that setting gets a fresh private folder, so tests and
+    Uses ``spark.checkpoint.dir`` as configured for the cluster, else the
+    folder given to ``setCheckpointDir``.  Only a local
+    session without either gets a fresh private folder, so tests and
     single-machine runs work without configuration.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running booking jobs")

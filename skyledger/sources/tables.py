@@ -49,18 +49,34 @@ def schema_problems(df: DataFrame, spec: TableSpec) -> list[str]:
 
 def read_table(spark: SparkSession, root: str, name: str, spec: TableSpec | None = None,
                validate: bool = True) -> DataFrame:
-    """Read one table in its declared column order, checking names and types first."""
+    """Read one table in its declared column order, checking names and types first.
+
+    With a ``spec`` that a schema change has widened, files written before the
+    change read null in the new columns.
+    """
+    added = [] if spec is None else [c for c in spec.column_names if c not in BOOKING_TABLES.get(name, spec).column_names]
     spec = spec or BOOKING_TABLES[name]
     df = spark.read.parquet(table_path(root, name))
     if validate:
-        problems = schema_problems(df, spec)
+        problems = [p for p in schema_problems(df, spec) if p not in {f"{spec.name}.{c}: missing" for c in added}]
         if problems:
             raise SchemaMismatch("; ".join(problems))
+    if added:
+        df = spark.read.schema(spec.schema).parquet(table_path(root, name))
     return df.select(*spec.column_names)
 
 
-def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
+def check_part_files(spark: SparkSession, root: str, name: str) -> None:
+    """Refuse a table of which any part file differs from the declared columns and types.
+
+    Spark takes a folder's schema from one of its files, so the others are
+    looked at one by one; only their footers are read.
+    """
+    parts = spark.read.parquet(table_path(root, name)).inputFiles()
+    for part in parts if len(parts) > 1 else []:
+        problems = schema_problems(spark.read.parquet(part), BOOKING_TABLES[name])
+        if problems:
+            raise SchemaMismatch(f"{part}: {'; '.join(problems)}")
 
 
 def _norm(path: str) -> str:
@@ -96,10 +112,6 @@ def write_table(df: DataFrame, root: str, name: str, sources: Iterable[str] = ()
     return path
 
 
-def empty_like(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    return spark.createDataFrame([], spec.schema)
-
-
 def typed(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Project ``df`` onto the declared columns and types."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -65,8 +66,7 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
 def assert_same_rows(df, expected: list[tuple]):
     got = rows_of(df)
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
-    have = set(got)
-    missing = [r for r in expected if r not in have]
+    missing = list((Counter(expected) - Counter(got)).elements())
     assert not missing, f"first missing rows: {missing[:3]}; first got: {got[:3]}"
 
 

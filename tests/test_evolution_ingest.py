@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from datetime import date
 from decimal import Decimal
@@ -138,3 +139,50 @@ def test_update_rows_enforces_rules_on_new_values(spark):
     assert rows_of(rejected) == [(2, "numeric_range:total_amount")]
     nothing, _ = writes.update_rows(BOOKING_TABLES["booking_order"], orders, F.lit(False), {"status": "'x'"}, parents)
     assert rows_of(nothing) == rows_of(orders)
+
+
+def test_recorded_changes_hold_for_later_reads_and_writes(spark):
+    env = write_tables(spark, _scratch(), seed_rows())
+    flights, _ = evolution.read_current(spark, env, "flight")
+    assert evolution.add_seat_check(spark, env, flights).count() == 0
+    flights, spec = evolution.read_current(spark, env, "flight")
+    kept, refused = writes.update_rows(spec, flights, "flight_id = 1", {"available_seats": F.lit(0)}, {})
+    assert rows_of(refused) == [(1, "check:seat_check")] and kept.where("available_seats = 0").count() == 0
+    rows = flights.limit(1).drop("flight_id").withColumn("seq", F.lit(1)).withColumn("available_seats", F.lit(0))
+    assert rows_of(writes.insert_rows(spec, flights, rows, {}, ts(2024, 1, 1))[1]) == [(1, "check:seat_check")]
+
+    customers, _ = evolution.read_current(spark, env, "booking_customer")
+    evolution.add_join_date_column(spark, env, customers)
+    _, spec = evolution.read_current(spark, env, "booking_customer")
+    spark.createDataFrame([(3, "Kim", "Three", "k@x.example", None, None, None, date(2025, 1, 2))], spec.schema) \
+        .write.mode("append").parquet(os.path.join(env, "booking_customer.parquet"))
+    both = {r.customer_id: r.join_date for r in evolution.read_current(spark, env, "booking_customer")[0].collect()}
+    assert both == {1: None, 2: None, 3: date(2025, 1, 2)}
+
+
+def test_updates_never_leave_a_unique_value_twice(spark):
+    rng = random.Random(3)
+    spec = BOOKING_TABLES["booking_customer"]
+    cases = [{1: "y", 2: "z"}, {1: "y", 2: "x"}, {1: "y", 2: "z", 3: "x"}, {1: "w", 2: "w"}, {1: "x", 2: "v"}]
+    cases += [{i: rng.choice("xyzvw") for i in rng.sample([1, 2, 3], 2)} for _ in range(4)]
+    customers = table(spark, "booking_customer", [(i, "A", "B", mail, None, None, None) for i, mail in enumerate("xyz", 1)])
+    for case in cases:
+        value = F.create_map(*[F.lit(x) for pair in case.items() for x in pair])[F.col("customer_id")]
+        new, refused = writes.update_rows(spec, customers, F.col("customer_id").isin(*case), {"email": value}, {})
+        mails = {r.customer_id: r.email for r in new.collect()}
+        lost = {r.row_id for r in refused.collect()}
+        assert len(set(mails.values())) == 3, case
+        assert all(mails[i] == mail for i, mail in case.items() if i not in lost)
+
+
+@pytest.mark.parametrize("change", ["missing", "extra", "type"])
+def test_ingest_checks_every_part_file(spark, change):
+    bad = write_tables(spark, _scratch(), seed_rows())
+    part = table(spark, "flight", seed_rows()["flight"])
+    part = {"missing": part.drop("airline"), "extra": part.withColumn("gate", F.lit("A1")),
+            "type": part.withColumn("available_seats", F.col("available_seats").cast("string"))}[change]
+    part.write.mode("append").parquet(os.path.join(bad, "flight.parquet"))
+    out = _scratch()
+    with pytest.raises(SchemaMismatch):
+        ingest.ingest_booking_tables(spark, bad, out)
+    assert os.listdir(out) == []

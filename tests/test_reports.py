@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from datetime import timedelta
+
 import pytest
 from conftest import assert_same_rows, data_dir, duck_rows, rows_of, seed_rows, table, ts
 from pyspark.sql import functions as F
@@ -18,6 +21,10 @@ CASES = [
     ("customer_flight_history_all", reports.CUSTOMER_FLIGHT_HISTORY_ALL_SQL),
     ("upcoming_flights", reports.UPCOMING_FLIGHTS_SQL),
     ("upcoming_flights_by_period", reports.UPCOMING_FLIGHTS_BY_PERIOD_SQL),
+    ("flight_load_report", reports.FLIGHT_LOAD_SQL),
+    ("route_distance_report", reports.ROUTE_DISTANCES_SQL),
+    ("monthly_sales_report", reports.MONTHLY_SALES_SQL),
+    ("discount_usage_report", reports.DISCOUNT_USAGE_SQL),
 ]
 
 
@@ -101,3 +108,15 @@ def test_summary_filters_reach_the_scan(spark, sf):
     plan = jobs.upcoming_flights(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "departure_time" in plan
     assert rows_of(jobs.upcoming_flights(spark, sf))
+
+
+def test_flights_by_period_equals_the_single_report_for_any_range(spark):
+    rng = random.Random(5)
+    day = lambda: ts(2024, 1, 1) + timedelta(hours=rng.randrange(24 * 120))
+    flights = table(spark, "flight", [(i, "A", "X", "Y", day() if i % 9 else None, None, None, i) for i in range(60)])
+    ranges = list({(day(), day()) for _ in range(12)}) + [(None, day()), (day(), None)]
+    found = reports.flights_by_period(flights, spark.createDataFrame(ranges, "range_start timestamp, range_end timestamp"))
+    expected = [(start, end, f.flight_id) for start, end in ranges
+                for f in reports.upcoming_flights(flights, start, end).collect()]
+    assert rows_of(found.select("range_start", "range_end", "flight_id")) == rows_of(
+        spark.createDataFrame(expected, "range_start timestamp, range_end timestamp, flight_id long"))
