@@ -118,11 +118,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "shared", "size_a", "size_b"])
 
 
-def compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the exact number of shared shingles and whether that makes a link."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    sets = saved(texts.mapInArrow(_sets, "id long, shingles binary"), "shingles")
+def compared(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with their exact Jaccard similarity and whether that makes a link."""
     full = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
             .select("a", "b", "set_a", "set_b"))
@@ -151,11 +148,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members"))
     buckets = saved(buckets.join(shared.where("members > 1").drop("members"), "bucket"), "buckets")
 
-    first = saved(compared(docs, buckets.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-                           .distinct()), "compared")
+    # Only texts that share a bucket are read again, once, for their whole sets.
+    texts = docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = saved(texts.select("doc_id", "text").mapInArrow(_sets, "id long, shingles binary"), "shingles")
+    pairs = buckets.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    first = saved(compared(sets, pairs), "compared")
     links = first.where("linked").select("a", "b")
     groups = saved(connected_components(links), "groups")
-    groups = connected_components(links.unionByName(_remaining_links(docs, buckets, first, groups)))
+    groups = connected_components(links.unionByName(_remaining_links(sets, buckets, first, groups)))
 
     members = described.join(classes.select(*same, "id"), same, "left").join(
         groups.select(F.col("node").alias("id"), "component"), "id", "left")
@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                           (component == F.col("doc_id")).alias("kept"))
 
 
-def _remaining_links(docs: DataFrame, buckets: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
+def _remaining_links(sets: DataFrame, buckets: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (a, b) between members of a bucket that lie in different components so far.
 
     A large bucket is dealt into parts, and every two parts meet in a task.
@@ -176,8 +176,6 @@ def _remaining_links(docs: DataFrame, buckets: DataFrame, first: DataFrame, grou
                                           F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
              .where("x < y").select("bucket", "parts"))
     placed = saved(placed.join(mixed, "bucket"), "open")
-    texts = docs.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = texts.select("doc_id", "text").mapInArrow(_sets, "id long, shingles binary")
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
     dealt = (placed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
