@@ -1,6 +1,6 @@
 """Token counts of whole texts by a two-tier lookup of pre-token lengths.
 
-A pre-token here is a run of characters without ASCII white space; the
+A pre-token here is a run of characters without white space; the
 tokenizer never joins characters across white space and drops it, so a text's
 token count is the sum over its pre-tokens.  The first tier is a table of the
 corpus's frequent pre-tokens, sent to every executor, with which each Python
@@ -11,6 +11,7 @@ their pre-tokens never leave their task.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,14 +25,17 @@ from skyledger.llm.tokenizer_files import open_tokenizer, share_tokenizer, split
 FREQUENT = 32_768
 TASK_TABLE = 8_192
 TRACKED = 200_000
-CACHED = 500_000
+CACHED = 200_000
 
-_OTHER_SPACES = str.maketrans("\t\n\r\f\v", "     ")
+# Python splits at these control characters too; for the tokenizer they are visible.
+_no_spaces = re.compile(r"[\x1c-\x1f]").search
+_ascii_words = re.compile(r"[^ \t\n\r\f\v]+").findall
 _caches: dict[str, dict[str, int]] = {}
 
 
 def pre_tokens(text: str) -> list[str]:
-    return [word for word in text.translate(_OTHER_SPACES).split(" ") if word] if text else []
+    """The runs of visible characters of a text."""
+    return _ascii_words(text) if _no_spaces(text) else text.split()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
