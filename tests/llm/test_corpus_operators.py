@@ -46,7 +46,8 @@ def documents(spark, texts, **extra):
 
 
 def test_token_counts_equal_the_library(spark):
-    texts = odd_texts()
+    # Other white space, and control characters that are none to the tokenizer.
+    texts = [*odd_texts(), "one\u00a0two\u2003three\u0085four\u3000 five", "one\x1ctwo \x1f three\x1d\tfour\u00a0five"]
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rows = token_counts(documents(spark, texts, n_tokens="clash", word="clash")).collect()
     for row in rows:
