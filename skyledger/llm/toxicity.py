@@ -1,11 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
 A text's terms are its lower-cased words and the words' first letters, which
-inflected forms share.  The vocabulary holds the terms whose presence goes
-along with the label in the labelled examples.  A term that says little about
-the label is left out, so that texts are near each other for what they insult
-with and not for their topic.  Texts are compared by the exact
-cosine of their TF-IDF vectors over it.  The examples lie in an inverted index
+inflected forms share.  The vocabulary holds the terms whose presence goes most
+along with the label in the labelled examples, ranked by chi-square.  Texts are
+compared by the exact cosine of their TF-IDF vectors over it, in which a term
+also weighs by its squared correlation with the label, so that texts are near
+each other for what they insult with and not for their topic.  Neither the
+ranking nor the weights need a certain number of examples.  The examples lie in an inverted index
 in blocks that know each term's largest weight, so that a search passes over
 blocks that can't hold one of the nearest.  The neighbours vote with their
 squared cosine as weight; votes are drawn towards the share of toxic examples, so that
@@ -28,8 +29,6 @@ from skyledger.llm.storage import saved
 
 EXAMPLES = 12_000
 VOCABULARY = 4_096
-CHI_SQUARE = 36.0
-ODDS_RATIO = 30.0
 PREFIX = 5
 NEIGHBOURS = 15
 BLOCK = 32
@@ -75,10 +74,10 @@ def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Vocabulary:
-    """Term hashes in ascending order and their inverse document frequencies."""
+    """Term hashes in ascending order and their weights: document frequency inverted, times correlation squared."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
 
     def counts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's terms (positions in the vocabulary) and their counts."""
@@ -101,8 +100,8 @@ class Vocabulary:
             done += 1
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """TF-IDF weights of length one; sublinear in a term's count."""
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        """A text's weights, of length one; sublinear in a term's count."""
+        weights = (1 + np.log(counts)) * self.weights[terms]
         return weights / np.sqrt((weights ** 2).sum())
 
 
@@ -189,15 +188,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     examples = saved(docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id"), "examples")
     n, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("toxic").cast("long")), F.lit(0))).first()
 
-    # Chi-square of "holds the term" against "is toxic", for terms that raise the odds of the label at least ODDS_RATIO times.
+    # Chi-square of "holds the term" against "is toxic".  A term of a single example links no two of them.
     a, held = F.col("toxic").cast("double"), F.col("n").cast("double")
     chi = n * F.pow(a * n - held * toxic, F.lit(2)) / (held * (n - held + 0.5) * (toxic + 0.5) * (n - toxic + 0.5))
-    odds = (a + 0.5) / (held - a + 0.5) * ((n - toxic + 0.5) / (toxic + 0.5))
     terms = (examples.select("text", "toxic").mapInArrow(_present, "term long, n long, toxic long")
              .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-             .where((F.col("n") > 2) & (odds >= ODDS_RATIO)).withColumn("chi", chi).where(F.col("chi") >= CHI_SQUARE)
-             .orderBy(F.desc("chi"), "term").limit(VOCABULARY).select("term").collect())
-    known = np.sort(np.array([row.term for row in terms], np.int64).view(np.uint64))
+             .where("n > 1").withColumn("chi", chi).where("chi > 0")
+             .orderBy(F.desc("chi"), "term").limit(VOCABULARY).select("term", "chi").collect())
+    known = np.array([row.term for row in terms], np.int64).view(np.uint64)
+    order = np.argsort(known)
+    known, correlation = known[order], np.array([row.chi for row in terms], float)[order] / max(n, 1)
     plain = Vocabulary(known, np.ones(len(known)))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +212,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     held = np.zeros(len(known) + 1)
     for row in found:
         held[row["at"]] = row["n"]
-    vocabulary = Vocabulary(known, np.log((1 + held[-1]) / (1 + held[:-1])) + 1)
+    vocabulary = Vocabulary(known, correlation * (np.log((1 + held[-1]) / (1 + held[:-1])) + 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

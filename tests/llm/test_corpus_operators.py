@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from conftest import data_dir
 from skyledger.llm.components import connected_components
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.html_text import extract_text, repeated_runs
@@ -23,6 +24,7 @@ from skyledger.llm.importance_resampling import kth_largest, select_by_importanc
 from skyledger.llm.license_scan import scan_licenses
 from skyledger.llm.near_duplicates import near_duplicates
 from skyledger.llm.packing import fullest, minimum_slack, pack_documents
+from skyledger.llm.storage import read_corpus
 from skyledger.llm.token_counts import token_counts
 from skyledger.llm.toxicity import BlockMaxIndex, score_toxicity
 from skyledger.llm.url_filters import filter_urls
@@ -152,6 +154,23 @@ def test_toxicity_on_held_out_documents(spark):
     assert score_toxicity(docs, labels.limit(0)).select("score").distinct().first()[0] == 0.5
 
 
+def test_toxicity_from_a_few_examples(spark):
+    # Made-up words stand for insults; clean texts use one of them too.
+    rng = random.Random(9)
+    texts = [sentence(rng, 30) + (" zork blarg" if i % 6 == 0 else " zork" if i % 20 == 1 else "") for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(80)], "doc_id long, toxic int")
+    rows = score_toxicity(documents(spark, texts), labels).collect()
+    assert np.mean([r.predicted == (r.doc_id % 6 == 0) for r in rows if r.held_out]) > 0.9
+    assert all(r.predicted for r in rows if r.held_out and r.doc_id % 6 == 0)
+
+
+def test_toxicity_on_the_smallest_corpus(spark):
+    docs, labels = (read_corpus(spark, data_dir("sf0.001"), name) for name in ("documents", "labels"))
+    rows = score_toxicity(docs, labels).join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id").collect()
+    assert sum(r.predicted for r in rows if r.toxic) >= 0.7 * sum(r.toxic for r in rows)
+    assert sum(r.predicted for r in rows if not r.toxic) <= 0.1 * sum(not r.toxic for r in rows)
+
+
 def test_block_max_search_equals_full_search():
     rng = np.random.default_rng(5)
     vectors = []
