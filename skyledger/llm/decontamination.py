@@ -4,7 +4,9 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are hashed and joined.  Where enough of a question's
 windows occur in a document, the values in the placeholders are compared: one
 value of the question must stand for one value of the document throughout, else
-the match is a coincidence of form.  Everything runs on built-in expressions.
+the match is a coincidence of form.  Windows that are mostly placeholders say
+nothing by their form and are matched on their literal words.  Everything runs
+on built-in expressions.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from skyledger.llm.storage import saved
 
 WINDOW = 8
 COVERAGE = 0.4
-MOST_PLACEHOLDERS = 5
+FIXED_WORDS = 3
 BROADCAST_WINDOWS = 500_000
 
 # Private-use characters, which no text holds as words.
@@ -47,62 +49,94 @@ def template_words(text: Column, values: bool = False) -> Column:
     return F.array_remove(F.split(F.lower(text), _BREAKS), "")
 
 
-def template_windows(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """(key, position, window hash) of every run of ``WINDOW`` template words."""
-    words = rows.select(key, template_words(F.col("text")).alias("words"))
-    count = F.size("words") - (WINDOW - 1)
-    hashes = F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-                                           lambda i: F.xxhash64(F.slice("words", i, WINDOW))))
-    return words.select(key, F.posexplode(hashes).alias(position, "window"))
+def _plain(words: Column) -> Column:
+    """Words with values as the text has them, without the placeholders' marks."""
+    return F.transform(words, lambda word: F.translate(word, NUMBER + NAME + UNIT, ""))
+
+
+def _forms(text: Column) -> list[Column]:
+    """A text's words in the forms that windows are matched in; the last has the literal words."""
+    return [template_words(text).alias("typed"), _plain(template_words(text, values=True)).alias("literal")]
+
+
+def item_windows(benchmark: DataFrame) -> DataFrame:
+    """(item_id, at, size, form, by_form, window hash) of every run of ``WINDOW`` words of an item.
+
+    A shorter item is one window.  A window is matched as a template if it has
+    at least ``FIXED_WORDS`` words besides placeholders, else literally;
+    ``by_form`` tells whether its values are open.
+    """
+    words = benchmark.select("item_id", *_forms(F.col("text"))).withColumn("size", F.least(F.size("typed"), F.lit(WINDOW)))
+    places = words.where("size > 0").withColumn("at", F.explode(F.sequence(F.lit(0), F.size("typed") - F.col("size"))))
+    cut = {form: F.slice(form, F.col("at") + 1, F.col("size")) for form in words.columns[1:-1]}
+    told = {form: F.size(F.filter(part, lambda word: ~word.between(NUMBER, POINT))) >= FIXED_WORDS for form, part in cut.items()}
+    *templates, literal = cut
+    used = {form: told[form] for form in templates} | {literal: ~told[templates[-1]]}
+    forms = F.array(*(F.struct(F.lit(form).alias("form"), used[form].alias("used"), F.xxhash64(cut[form]).alias("window")) for form in cut))
+    return (places.select("item_id", "at", "size", told["typed"].alias("by_form"), F.explode(forms).alias("one")).where("one.used")
+            .select("item_id", "at", "size", "by_form", "one.form", "one.window"))
+
+
+def text_windows(docs: DataFrame, kinds: list[tuple[str, int]]) -> DataFrame:
+    """(doc_id, pos, window hash) of every run of words of the given forms and sizes."""
+    words = docs.select("doc_id", *_forms(F.col("text")))
+
+    def hashes(form: str, size: int) -> Column:
+        count = F.size(form) - (size - 1)
+        found = F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
+                            lambda i: F.struct((i - 1).alias("pos"), F.xxhash64(F.slice(form, i, size)).alias("window")))
+        return F.when(count > 0, found).otherwise(F.array().cast("array<struct<pos:int,window:bigint>>"))
+
+    every = F.concat(*(hashes(*kind) for kind in kinds)) if kinds else F.array().cast("array<struct<pos:int,window:bigint>>")
+    return words.select("doc_id", F.inline(every))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
     Columns: doc_id, item_id, coverage (share of the item's windows that occur
-    in the document) and changed_values (placeholders whose value differs; 0
+    in the document, of all or of those with open values, whichever is larger) and changed_values (placeholders whose value differs; 0
     for a plain copy).  ``docs`` holds doc_id and text, ``benchmark`` item_id
-    and text; other columns are ignored.  Null and empty texts, and items of
-    fewer than ``WINDOW`` words, match nothing.  Repeated rows count once.  An
+    and text; other columns are ignored.  Null and empty texts match
+    nothing.  Repeated rows count once.  An
     empty table on either side gives an empty result.
     """
     docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text").distinct()
-    marks = F.transform(F.sequence(F.lit(1), F.lit(WINDOW)), lambda i: F.element_at("words", F.col("at") + i))
-    windows = template_windows(benchmark, "item_id", "at")
-    typed = benchmark.select("item_id", template_words(F.col("text")).alias("words"))
-    placeholders = F.size(F.filter(marks, lambda word: word.between(NUMBER, POINT)))
-    windows = saved(windows.join(typed, "item_id").where(placeholders <= MOST_PLACEHOLDERS)
-                    .select("item_id", "at", "window"), "windows")
-    totals = windows.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    wanted = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
-
-    matches = saved(template_windows(docs, "doc_id", "pos").join(wanted, "window").drop("window"), "matches")
+    windows = saved(item_windows(benchmark), "windows")
+    kinds = [tuple(row) for row in windows.select("form", "size").distinct().orderBy("form", "size").collect()]
+    totals = windows.groupBy("item_id").agg(F.countDistinct("at").alias("windows"),
+                                            F.countDistinct(F.when(F.col("by_form"), F.col("at"))).alias("open_windows"))
+    wanted = windows.drop("form").distinct()
+    wanted = F.broadcast(wanted) if windows.count() <= BROADCAST_WINDOWS else wanted
+
+    matches = saved(text_windows(docs, kinds).join(wanted, "window").drop("window"), "matches")
     enough = _covered(matches, totals).select("doc_id", "item_id")
     matches = matches.join(enough, ["doc_id", "item_id"], "left_semi")
 
     # Matches on one diagonal belong to one occurrence of the item.
     said = docs.join(enough.select("doc_id").distinct(), "doc_id", "left_semi") \
-        .select("doc_id", template_words(F.col("text"), values=True).alias("found"))
+        .select("doc_id", _plain(template_words(F.col("text"), values=True)).alias("found"))
     asked = benchmark.select("item_id", template_words(F.col("text"), values=True).alias("asked"))
     occurrences = (matches.withColumn("shift", F.col("pos") - F.col("at"))
-                   .groupBy("doc_id", "item_id", "shift").agg(F.collect_set("at").alias("ats"))
+                   .groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("at", "size", "by_form")).alias("ats"))
                    .join(said, "doc_id").join(asked, "item_id"))
-    places = F.array_distinct(F.flatten(F.transform("ats", lambda at: F.sequence(at + 1, at + WINDOW))))
+    places = F.array_distinct(F.flatten(F.transform("ats", lambda one: F.sequence(one["at"] + 1, one["at"] + one["size"]))))
     slots = F.array_distinct(F.filter(
         F.transform(places, lambda i: F.struct(F.element_at("asked", i).alias("asked"),
                                                F.element_at("found", (i + F.col("shift")).cast("int")).alias("found"))),
         lambda slot: slot["asked"].between(NUMBER, POINT)))
     checked = occurrences.select("doc_id", "item_id", "ats", slots.alias("slots")).where(
         F.size("slots") == F.size(F.array_distinct(F.col("slots.asked"))))
-    changed = F.size(F.filter("slots", lambda slot: slot["asked"] != slot["found"]))
-    kept = checked.select("doc_id", "item_id", changed.alias("changed"), F.explode("ats").alias("at"))
+    changed = F.size(F.filter("slots", lambda slot: F.translate(slot["asked"], NUMBER + NAME + UNIT, "") != slot["found"]))
+    kept = checked.select("doc_id", "item_id", changed.alias("changed"), F.inline("ats"))
     return _covered(kept, totals, F.min("changed").alias("changed_values"))
 
 
 def _covered(matches: DataFrame, totals: DataFrame, *more: Column) -> DataFrame:
     """Pairs of document and item of which at least ``COVERAGE`` of the windows match."""
-    found = matches.groupBy("doc_id", "item_id", "at").agg(*(more or [F.first("at").alias("any")]))
+    found = matches.groupBy("doc_id", "item_id", "at", "by_form").agg(*(more or [F.first("at").alias("any")]))
     extra = [F.min("changed_values").alias("changed_values")] if more else []
-    return (found.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), *extra).join(totals, "item_id")
-            .withColumn("coverage", F.col("n") / F.col("windows")).where(F.col("coverage") >= COVERAGE)
+    share = F.greatest(F.col("n") / F.col("windows"), F.try_divide("n_open", "open_windows"))
+    return (found.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.count_if("by_form").alias("n_open"), *extra)
+            .join(totals, "item_id").withColumn("coverage", share).where(F.col("coverage") >= COVERAGE)
             .select("doc_id", "item_id", "coverage", *(["changed_values"] if more else [])))

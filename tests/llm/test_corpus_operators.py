@@ -214,6 +214,17 @@ def test_benchmark_items_are_found_with_changed_values(spark):
     assert find_contamination(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def leaks(spark, texts, *items):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in find_contamination(documents(spark, texts), benchmark).collect()}
+
+
+def test_short_items_and_lists_of_values_are_found(spark):
+    items = ["Compute 3 + 4 + 5 + 6 + 7 + 8 + 9 + 10", "What is the capital of France?", "Sort Anna, Bob, Carl, Dora, Emil, Fritz, Gina, Hans"]
+    texts = [f"Before it. {item} After it." for item in items] + ["Compute 1 + 2 + 5 + 6 + 1 + 8 + 2 + 11", "The capital of France is large."]
+    assert leaks(spark, texts, *items) == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_page_text(spark):
     menu = "<div>Home News Sport Weather Travel Money Games Shop</div>"
     pages = [(i, "http://a.example/x", f"<body>{menu}<div><p>Own words number {i} of this&nbsp;page &amp; no\n other</p></div>")
