@@ -5,8 +5,10 @@ Windows of template words are hashed and joined.  Where enough of a question's
 windows occur in a document, the values in the placeholders are compared: one
 value of the question must stand for one value of the document throughout, else
 the match is a coincidence of form.  Windows that are mostly placeholders say
-nothing by their form and are matched on their literal words.  Everything runs
-on built-in expressions.
+nothing by their form and are matched on their literal words.  Since names are
+told by their capitals, windows are also matched in lower case with the names as
+they are, which finds copies in other case.  Everything runs on built-in
+expressions.
 """
 
 from __future__ import annotations
@@ -28,24 +30,27 @@ UNITS = ("km|kilometres?|kilometers?|metres?|meters?|cm|mm|miles?|feet|ft|inches
          "pounds?|lbs?|litres?|liters?|ml|gallons?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|mph|kmh|"
          "dollars?|euros?|cents?|percent|degrees?|celsius|fahrenheit|watts?|volts?|joules?")
 _BREAKS = rf"[^\p{{L}}\p{{N}}\p{{M}}{NUMBER}-{POINT}]+"
-_AFTER_WORD = rf"(?<=[\p{{L}}{NUMBER},;] )"
+_AFTER_WORD = rf"(?<=[\p{{L}}0-9{NUMBER}{UNIT},;] )"
 
 
-def template_words(text: Column, values: bool = False) -> Column:
+def template_words(text: Column, values: bool = False, names: bool = True) -> Column:
     """The words of a text with placeholders; ``values`` keeps what they stand for behind their mark.
 
-    A capitalised word inside a sentence is a name.  Both forms have the same
-    words at the same positions.
+    A capitalised word inside a sentence is a name; without ``names`` it stays a
+    word.  All forms have the same words at the same positions, whatever the
+    text's case and line breaks.
     """
     keep = "$0" if values else ""
+    text = F.regexp_replace(text, r"[\s\p{Z}]+", " ")
     if values:
         text = F.regexp_replace(text, r"(?<=[0-9])[.,](?=[0-9])", POINT)
         number = rf"[0-9]+(?:{POINT}[0-9]+)*"
     else:
         number = r"[0-9]+(?:[.,][0-9]+)*"
     text = F.regexp_replace(text, number, NUMBER + keep)
-    text = F.regexp_replace(text, rf"({NUMBER}[0-9{POINT}]*) ?(?:({UNITS})\b)", f"$1 {UNIT}" + ("$2" if values else ""))
-    text = F.regexp_replace(text, rf"{_AFTER_WORD}\p{{Lu}}[\p{{L}}\p{{M}}]*", NAME + keep)
+    text = F.regexp_replace(text, rf"({NUMBER}[0-9{POINT}]*) ?(?:((?i:{UNITS}))\b)", f"$1 {UNIT}" + ("$2" if values else ""))
+    if names:
+        text = F.regexp_replace(text, rf"{_AFTER_WORD}\p{{Lu}}[\p{{L}}\p{{M}}]*", NAME + keep)
     return F.array_remove(F.split(F.lower(text), _BREAKS), "")
 
 
@@ -56,7 +61,8 @@ def _plain(words: Column) -> Column:
 
 def _forms(text: Column) -> list[Column]:
     """A text's words in the forms that windows are matched in; the last has the literal words."""
-    return [template_words(text).alias("typed"), _plain(template_words(text, values=True)).alias("literal")]
+    return [template_words(text).alias("typed"), template_words(text, names=False).alias("named"),
+            _plain(template_words(text, values=True)).alias("literal")]
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:

@@ -225,6 +225,12 @@ def test_short_items_and_lists_of_values_are_found(spark):
     assert leaks(spark, texts, *items) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_items_are_found_in_other_case_and_line_breaks(spark):
+    item = "If Anna walks 3.5 km in 12 minutes, how far does Anna walk in 40 minutes at that pace?"
+    texts = [item.lower(), item.upper(), item.replace(" ", "\n"), item.replace(" ", " \t "), item.upper().replace("40", "50")]
+    assert leaks(spark, texts, item) == {(i, 0) for i in range(5)}
+
+
 def test_page_text(spark):
     menu = "<div>Home News Sport Weather Travel Money Games Shop</div>"
     pages = [(i, "http://a.example/x", f"<body>{menu}<div><p>Own words number {i} of this&nbsp;page &amp; no\n other</p></div>")
