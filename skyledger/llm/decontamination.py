@@ -2,7 +2,7 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are hashed and joined.  Where enough of a question's
-windows occur in a document, the values in the placeholders are compared: one
+windows occur in a document, or enough of them in one unbroken run, the values in the placeholders are compared: one
 value of the question must stand for one value of the document throughout, else
 the match is a coincidence of form.  Windows that are mostly placeholders say
 nothing by their form and are matched on their literal words.  Since names are
@@ -20,6 +20,8 @@ from skyledger.llm.storage import saved
 
 WINDOW = 8
 COVERAGE = 0.4
+# An excerpt of so many words counts, however long the item is.
+EXCERPT_WORDS = 13
 FIXED_WORDS = 3
 BROADCAST_WINDOWS = 500_000
 
@@ -134,15 +136,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     checked = occurrences.select("doc_id", "item_id", "ats", slots.alias("slots")).where(
         F.size("slots") == F.size(F.array_distinct(F.col("slots.asked"))))
     changed = F.size(F.filter("slots", lambda slot: F.translate(slot["asked"], NUMBER + NAME + UNIT, "") != slot["found"]))
-    kept = checked.select("doc_id", "item_id", changed.alias("changed"), F.inline("ats"))
-    return _covered(kept, totals, F.min("changed").alias("changed_values"))
+    # In ascending order, places without a gap are as far apart as their ranks.
+    ordered, steps = F.array_sort(F.array_distinct("ats.at")), EXCERPT_WORDS - WINDOW
+    excerpt = (F.size(ordered) > steps) & F.exists(
+        F.sequence(F.lit(1), F.greatest(F.size(ordered) - steps, F.lit(1))),
+        lambda i: F.try_element_at(ordered, i + steps) - F.element_at(ordered, i) == steps)
+    kept = checked.withColumn("excerpt", F.coalesce(excerpt, F.lit(False))).select("doc_id", "excerpt", "item_id", changed.alias("changed"), F.inline("ats"))
+    return _covered(kept, totals, F.min("changed").alias("changed_values"), F.max("excerpt").alias("excerpt"))
 
 
 def _covered(matches: DataFrame, totals: DataFrame, *more: Column) -> DataFrame:
-    """Pairs of document and item of which at least ``COVERAGE`` of the windows match."""
+    """Pairs of document and item of which at least ``COVERAGE`` of the windows match, or an excerpt.
+
+    Without ``more``, pairs with as many windows as an excerpt has are all kept.
+    """
     found = matches.groupBy("doc_id", "item_id", "at", "by_form").agg(*(more or [F.first("at").alias("any")]))
-    extra = [F.min("changed_values").alias("changed_values")] if more else []
+    extra = [F.min("changed_values").alias("changed_values"), F.max("excerpt").alias("excerpt")] if more else []
+    excerpt = F.col("excerpt") if more else F.col("n") > EXCERPT_WORDS - WINDOW
     share = F.greatest(F.col("n") / F.col("windows"), F.try_divide("n_open", "open_windows"))
     return (found.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.count_if("by_form").alias("n_open"), *extra)
-            .join(totals, "item_id").withColumn("coverage", share).where(F.col("coverage") >= COVERAGE)
+            .join(totals, "item_id").withColumn("coverage", share).where((F.col("coverage") >= COVERAGE) | excerpt)
             .select("doc_id", "item_id", "coverage", *(["changed_values"] if more else [])))

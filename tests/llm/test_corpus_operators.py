@@ -231,6 +231,12 @@ def test_items_are_found_in_other_case_and_line_breaks(spark):
     assert leaks(spark, texts, item) == {(i, 0) for i in range(5)}
 
 
+def test_excerpts_of_long_items_are_found(spark):
+    words = sentence(random.Random(10), 500).split()
+    texts = [" ".join(words[100:300]), " ".join(words[50:63]), " ".join(words[50:62]), " ".join(words[10:20] + ["x"] + words[21:31])]
+    assert leaks(spark, texts, " ".join(words)) == {(0, 0), (1, 0)}
+
+
 def test_page_text(spark):
     menu = "<div>Home News Sport Weather Travel Money Games Shop</div>"
     pages = [(i, "http://a.example/x", f"<body>{menu}<div><p>Own words number {i} of this&nbsp;page &amp; no\n other</p></div>")
