@@ -1,7 +1,8 @@
 """Find the licence of every file in a tree.
 
 Sentences that speak of licensing are compared with known notices by the cosine
-of their TF-IDF vectors.  A file that states no licence itself inherits the one
+of their TF-IDF vectors.  A sentence may be a line's or run over several lines of
+a paragraph, as in the comment at the head of a source file.  A file that states no licence itself inherits the one
 of the licence file in its nearest ancestor directory, found by joining on
 directory paths.
 """
@@ -17,6 +18,10 @@ from skyledger.llm.storage import saved
 
 SIMILARITY = 0.7
 _CUE = r"(?i)licen[sc]|copyright|redistribut|permission|public domain|free software"
+_SENTENCE_END = r"(?<=[.!?])\s+"
+# Lines without letters and digits part paragraphs.
+_PARAGRAPH_END = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+_LINE_BREAK = r"\s*\n[^\p{L}\p{N}\n]*(?:(?:dnl|rem|REM)\s)?"
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense|notice)([.-][^/]*)?$"
 
 
@@ -29,6 +34,12 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def _sentences(text: Column) -> Column:
+    """The sentences of each line, and those of each paragraph without line breaks and comment marks."""
+    joined = F.transform(F.split(text, _PARAGRAPH_END), lambda part: F.split(F.regexp_replace(part, _LINE_BREAK, " "), _SENTENCE_END))
+    return F.array_union(F.split(text, rf"\n+|{_SENTENCE_END}"), F.flatten(joined))
+
+
 def scan_licenses(files: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """path, license, similarity, basis, stated_in for every row of ``files`` (path, text).
 
@@ -78,7 +89,7 @@ def _stated(files: DataFrame, notices: DataFrame) -> DataFrame:
     known = counts.join(idf, "term").select("notice_id", "license", "term", (F.col("n") * F.col("idf") / norm).alias("weight"))
 
     sentences = (files.where("path is not null").where(F.col("text").rlike(_CUE))
-                 .select("path", F.explode(F.array_distinct(F.split("text", r"\n+|(?<=[.!?])\s+"))).alias("sentence"))
+                 .select("path", F.explode(_sentences(F.col("text"))).alias("sentence"))
                  .where(F.col("sentence").rlike(_CUE)))
     # Equal sentences, of which a corpus has many, are compared once.
     distinct = saved(sentences.select("sentence").distinct(), "sentences")

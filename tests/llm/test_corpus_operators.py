@@ -274,6 +274,21 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
     assert rows["a/own.py"] == ("CC-BY-NC-4.0", "own", "a/own.py") and rows[None] == (None, None, None)
 
 
+def test_licenses_are_read_over_line_breaks(spark):
+    header = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY."""
+    kinds = {"GPL-3.0": ("", "3"), "GPL-2.0": ("", "2"), "LGPL-3.0": ("Lesser ", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "AGPL-3.0": ("Affero ", "3")}
+    files = [(f"{name}/{i}", mark + header.format(*words).replace("\n", "\n" + mark) + "\ncode()")
+             for name, words in kinds.items() for i, mark in enumerate(["", "# ", " * ", "// ", "dnl "])]
+    rows = scan_licenses(spark.createDataFrame([("LICENSE", "Released under the MIT License."), *files], "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {"LICENSE": "MIT"} | {path: path.split("/")[0] for path, _ in files}
+
+
 def test_urls_are_judged_by_the_lists_of_their_time(spark):
     day = lambda n: datetime(2024, 1, 1 + n)
     changes = [("l", "Bad.example", day(2), True), ("l", "bad.example", day(5), False), ("l", "bad.example", day(5), True),
