@@ -250,6 +250,16 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in rows.values()) and len(rows) == len(pages)
 
 
+def test_boilerplate_is_counted_over_the_whole_host(spark):
+    rng = random.Random(11)
+    note = "<div>Five pages of this host carry this very same line</div>"
+    pages = [(i, f"http://{host}.example/{i}", f"<body>{note if i % 1_000 < 5 and i < 1_000 else ''}<p>{i} {rng.random()} own</p>")
+             for host, ids in (("large", range(2_000)), ("small", range(10_000, 10_300))) for i in ids]
+    pages += [(20_000 + i, f"http://small.example/{i}", f"<body>{note}<p>{i} own</p>") for i in range(5)]
+    rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(rows) == len(pages) and all(r.text.endswith(" own") and "\n" not in r.text for r in rows)
+
+
 def test_repeated_runs_equal_brute_force():
     rng = np.random.default_rng(7)
     words, pages = rng.integers(0, 2, 400), np.sort(rng.integers(0, 12, 400))
