@@ -250,6 +250,14 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in rows.values()) and len(rows) == len(pages)
 
 
+def test_sections_named_after_their_titles_stay(spark):
+    kept = ['id="related-work"', 'id="search"', 'class="section social-history"', 'id="menu" class="text"', "class=notice-of-change"]
+    dropped = ['class="comments"', 'class="x related-posts"', 'role="search"', "class='shareButtons'", 'class="text" hidden']
+    source = "<article>" + "".join(f"<section {a}>{i}</section>" for i, a in enumerate(kept + dropped)) + "</article>"
+    row = extract_text(spark.createDataFrame([(1, "u", source)], "page_id long, url string, html string")).first()
+    assert row.text.split() == [str(i) for i in range(len(kept))]
+
+
 def test_boilerplate_is_counted_over_the_whole_host(spark):
     rng = random.Random(11)
     note = "<div>Five pages of this host carry this very same line</div>"
