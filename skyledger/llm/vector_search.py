@@ -138,9 +138,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, relaxatio
         stored = stored.sort_values("vec_id")
         points, ids = np.stack(stored.vector.to_numpy()), stored.vec_id.to_numpy(np.int64)
         wanted, own = np.stack(asked.vector.to_numpy()), asked.vec_id.to_numpy(np.int64)
-        lift = np.sqrt(np.maximum(radius ** 2 - (points ** 2).sum(axis=1), 0))
-        best = Nearest(wanted, own, k, radius)
-        VantagePointTree(np.column_stack([points, lift]), ids).search(best, relaxation)
+        # Lengths relative to the largest, and queries of length one, which keeps their order: rounding suits vectors of any length.
+        scaled = points / radius
+        lift = np.sqrt(np.maximum(1 - (scaled ** 2).sum(axis=1), 0))
+        best = Nearest(wanted / np.sqrt((wanted ** 2).sum(axis=1, keepdims=True)), own, k, 1.0)
+        VantagePointTree(np.column_stack([scaled, lift]), ids).search(best, relaxation)
         rows, places = np.nonzero(~np.isneginf(best.scores))
         found = best.ids[rows, places]
         scores = np.concatenate([(wanted[rows[i:i + 50_000]] * points[np.searchsorted(ids, found[i:i + 50_000])]).sum(axis=1)

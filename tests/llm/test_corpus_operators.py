@@ -336,3 +336,13 @@ def test_nearest_vectors_against_brute_force(spark, relaxation):
         assert np.allclose([r.score for r in own], scores[[r.vec_id for r in own]]) and [r["rank"] for r in own] == list(range(1, 21))
         assert relaxation > 1 or [r.vec_id for r in own] == best
     assert np.mean(recall) >= 0.9 and {r.query_id for r in found} == set(range(0, 940, 20))
+
+
+@pytest.mark.parametrize("length", [1e-7, 1e7])
+def test_nearest_vectors_of_any_length(spark, length):
+    vectors = np.random.default_rng(12).normal(size=(400, 8)) * length
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(frame, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect()
+    for q in range(0, 400, 100):
+        best = [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]
+        assert [r.vec_id for r in found if r.query_id == q] == best
