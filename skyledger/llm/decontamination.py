@@ -86,14 +86,24 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def text_windows(docs: DataFrame, kinds: list[tuple[str, int]]) -> DataFrame:
-    """(doc_id, pos, window hash) of every run of words of the given forms and sizes."""
-    words = docs.select("doc_id", *_forms(F.col("text")))
+    """(doc_id, pos, window hash) of every run of words of the given forms and sizes.
+
+    A form is left out of a text where it can't add a match: lower case where no
+    name is told, literal words where there are too few placeholders for them.
+    """
+    kinds = sorted({*kinds, *(("typed", size) for form, size in kinds if form == "named")})
+    typed, named, literal = _forms(F.col("text"))
+    values = F.size(F.filter("named", lambda word: word.between(NUMBER, POINT)))
+    words = docs.select("doc_id", "text", typed, named).withColumn("values", values)
+    dense = F.col("values") > min([size for form, size in kinds if form == "literal"], default=WINDOW) - FIXED_WORDS
+    words = words.withColumn("literal", F.when(dense, literal))
+    useful = {"typed": F.lit(True), "named": F.col("typed") != F.col("named"), "literal": dense}
 
     def hashes(form: str, size: int) -> Column:
         count = F.size(form) - (size - 1)
         found = F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
                             lambda i: F.struct((i - 1).alias("pos"), F.xxhash64(F.slice(form, i, size)).alias("window")))
-        return F.when(count > 0, found).otherwise(F.array().cast("array<struct<pos:int,window:bigint>>"))
+        return F.when(useful[form] & (count > 0), found).otherwise(F.array().cast("array<struct<pos:int,window:bigint>>"))
 
     every = F.concat(*(hashes(*kind) for kind in kinds)) if kinds else F.array().cast("array<struct<pos:int,window:bigint>>")
     return words.select("doc_id", F.inline(every))
