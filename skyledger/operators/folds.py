@@ -17,16 +17,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import _parse_datatype_string
 
-# Executors need not have this package installed: functions from it that run
-# inside tasks travel with the task, by value.
-cloudpickle.register_pickle_by_value(sys.modules["skyledger"])
+from skyledger.session import share_package
 
 
 def ordered_fold(df: DataFrame, key: str, order: str, start: Callable[[Any], Any],
@@ -36,6 +31,7 @@ def ordered_fold(df: DataFrame, key: str, order: str, start: Callable[[Any], Any
     ``start(row)`` gives the state before the first row of a key;
     ``step(state, row)`` returns the new state and one output record.
     """
+    share_package(df.sparkSession)
     # Partitioned by key without a fixed count, so adaptive execution may merge small partitions.
     ordered = df.repartition(key).sortWithinPartitions(key, order)
     names = [f.name for f in _parse_datatype_string(schema).fields]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,24 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_SHARED_WITH: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package's source to the executors, once per application.
+
+    Tasks then import its functions instead of unpickling copies, so what
+    their modules keep (parsed tokenizers, known words) lasts as long as the
+    Python worker.  A package loaded from an archive is already there.
+    """
+    sc = spark.sparkContext
+    package = Path(__file__).resolve().parent
+    if sc.applicationId not in _SHARED_WITH and package.is_dir():
+        folder = tempfile.mkdtemp(prefix="skyledger-")
+        sc.addPyFile(shutil.make_archive(f"{folder}/{package.name}", "zip", package.parent, package.name))
+    _SHARED_WITH.add(sc.applicationId)
+
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
