@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.hashing import mix, text_blocks, word_and_sign_runs
 from skyledger.llm.storage import saved
+from skyledger.session import share_package
 
 SLOTS = 1 << 16
 TARGET_TEXTS = 20_000
@@ -144,6 +145,7 @@ def select_by_importance(docs: DataFrame, labels: DataFrame, k: int | None = Non
     same key and are selected together.  Without any target text all documents
     are alike.  An empty table gives an empty result.
     """
+    share_package(docs.sparkSession)
     weighed = saved(importance(docs, target_texts(docs, labels)), "importance")
     weight = F.col("log_importance") / F.sqrt(F.greatest("n_grams", F.lit(1)))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11) + 0.5) / float(1 << 53)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.components import connected_components
 from skyledger.llm.hashing import mix, space_words, text_blocks
 from skyledger.llm.storage import saved
+from skyledger.session import share_package
 
 WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -138,6 +139,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are linked when they share at least 75 % of their joint five-word shingles;
     of every group of linked documents the one with the smallest id is kept.
     """
+    share_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     described = saved(docs.mapInArrow(_describe, "doc_id long, n_shingles long, low long, high long, bands array<long>"),
                       "signatures")

@@ -23,15 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.storage import saved
-from skyledger.llm.tokenizer_files import open_tokenizer, share_tokenizer, split_word
+from skyledger.llm.tokenizer_files import forget, known_words, open_tokenizer, share_tokenizer, split_word
 
 SEQUENCE_LENGTH = 2048
-CACHED = 1_000_000
+CACHED = 300_000
 RANK_SLICE = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 _gap = re.compile(r"\s ").search
-_caches: dict[str, dict[str, bytes]] = {}
 
 
 def _encode(library, texts: list[str]) -> list[bytes]:
@@ -46,7 +45,7 @@ def token_bytes(texts: list[str], library, cache: dict[str, bytes]) -> list[byte
     The byte-level tokenizer starts a new pre-token at a space that follows a
     visible character, so the words between such spaces are encoded once and
     kept.  A text with other runs of white space is encoded as a whole.  A full
-    cache takes new words for this call only.
+    cache takes new words for this call only, and any cache takes long words so.
     """
     split = [None if _gap(text) else text.split(" ") for text in texts]
     firsts = _encode(library, [text if words is None else words.pop(0) for text, words in zip(texts, split)])
@@ -61,9 +60,8 @@ def token_bytes(texts: list[str], library, cache: dict[str, bytes]) -> list[byte
         cache.update({word: cache[head] + rest_ids[rest] for word, (head, rest) in parts.items() if rest})
     found = [first if words is None else first + b"".join(map(cache.__getitem__, words))
              for first, words in zip(firsts, split)]
-    if full and missing:
-        for word in missing.union(heads):
-            del cache[word]
+    if missing:
+        forget(cache, missing.union(heads), full)
     return found
 
 
@@ -73,7 +71,7 @@ def pieces(docs: DataFrame, tokenizer: Broadcast, end_id: int, length: int) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, library = open_tokenizer(tokenizer)
-        cache = _caches.setdefault(key, {})
+        cache = known_words("ids", key)
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)

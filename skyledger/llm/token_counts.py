@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.tokenizer_files import open_tokenizer, share_tokenizer, split_word
+from skyledger.llm.tokenizer_files import forget, known_words, open_tokenizer, share_tokenizer, split_word
 
 FREQUENT = 32_768
 TASK_TABLE = 8_192
@@ -30,7 +30,6 @@ CACHED = 200_000
 # Python splits at these control characters too; for the tokenizer they are visible.
 _no_spaces = re.compile(r"[\x1c-\x1f]").search
 _ascii_words = re.compile(r"[^ \t\n\r\f\v]+").findall
-_caches: dict[str, dict[str, int]] = {}
 
 
 def pre_tokens(text: str) -> list[str]:
@@ -85,7 +84,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str = "word_bpe_49k.json", fol
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, library = open_tokenizer(tokenizer)
-        cache = _caches.setdefault(key, {})
+        cache = known_words("counts", key)
         cache.update(frequent.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
@@ -103,7 +102,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str = "word_bpe_49k.json", fol
 def _totals(texts: list[str | None], cache: dict[str, int], library) -> list[int]:
     """Token counts of some texts; encodes each pre-token that isn't known yet once.
 
-    A full cache takes new pre-tokens for this call only.
+    A full cache takes new pre-tokens for this call only, and any cache takes long ones so.
     """
     words = [pre_tokens(text or "") for text in texts]
     missing = set().union(*words).difference(cache)
@@ -114,7 +113,6 @@ def _totals(texts: list[str | None], cache: dict[str, int], library) -> list[int
         cache.update(zip(new, map(len, library.encode_batch_fast(new, add_special_tokens=False))))
         cache.update({word: cache[head] + cache[rest] for word, (head, rest) in parts.items() if rest})
     totals = [sum(map(cache.__getitem__, each)) for each in words]
-    if full and missing:
-        for word in missing.union(new):
-            del cache[word]
+    if missing:
+        forget(cache, missing.union(new), full)
     return totals

@@ -9,7 +9,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from skyledger.session import share_package
+
+# Words longer than this are encoded each time, so that a cache is bounded in bytes too.
+LONGEST_CACHED = 64
+
 _loaded: dict[int, Tokenizer] = {}
+_known: dict[tuple[str, str], dict] = {}
 # Latin letters up to the next ASCII character that is no letter: every split pattern ends a match there.
 _HEAD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\x21-\x40\x5B-\x60\x7B-\x7E])")
 
@@ -19,6 +25,7 @@ def share_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -
 
     ``folder`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
+    share_package(spark)
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return spark.sparkContext.broadcast((f"{name}-{os.path.getsize(file.name)}", file.read()))
 
@@ -32,6 +39,18 @@ def open_tokenizer(shared: Broadcast) -> tuple[str, Tokenizer]:
     return key, _loaded[key]
 
 
+def known_words(purpose: str, key: str) -> dict:
+    """What this worker process has encoded with a tokenizer so far, kept from task to task."""
+    return _known.setdefault((purpose, key), {})
+
+
+def forget(cache: dict, words: set[str], full: bool) -> None:
+    """Take new ``words`` out of the cache again: all of them if it is full, else the long ones."""
+    for word in words:
+        if full or len(word) > LONGEST_CACHED:
+            cache.pop(word, None)
+
+
 def split_word(word: str) -> tuple[str, str]:
     """``word`` as its leading letters and the rest; tokens never span that place."""
     match = _HEAD.match(word)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.hashing import mix, span_hashes, text_blocks
 from skyledger.llm.storage import saved
+from skyledger.session import share_package
 
 EXAMPLES = 12_000
 VOCABULARY = 4_096
@@ -240,6 +241,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stay repeated.  Without any usable label every score is 0.5.
     """
     spark = docs.sparkSession
+    share_package(spark)
     model = spark.sparkContext.broadcast(fit(docs, labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.storage import saved
+from skyledger.session import share_package
 
 SHARD_ROWS = 20_000
 QUERY_ROWS = 4_096
@@ -118,6 +119,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, relaxatio
     another number of components than most.  An empty table gives an empty
     result.
     """
+    share_package(vectors.sparkSession)
     usable = saved(usable_vectors(vectors), "vectors")
     size = F.size("vector")
     sizes = usable.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max("norm").alias("norm"),
