@@ -14,6 +14,7 @@ from skyledger.llm.html_text import extract_text
 from skyledger.llm.importance_resampling import select_by_importance
 from skyledger.llm.near_duplicates import near_duplicates
 from skyledger.llm.packing import pack_documents
+from skyledger.llm.simhash import simhash_duplicates
 from skyledger.llm.storage import read_corpus
 from skyledger.llm.token_counts import token_counts
 from skyledger.llm.toxicity import score_toxicity
@@ -35,6 +36,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_corpus(spark, folder, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near duplicates by it."""
+    return simhash_duplicates(read_corpus(spark, folder, "documents"))
+
+
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that importance resampling keeps."""
     chosen = select_by_importance(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels"))
