@@ -1,10 +1,12 @@
 """Ready-to-run jobs over an environment folder of booking tables.
 
-Each job takes a session and the folder holding ``<table>.parquet`` files and
-returns the job's result as a DataFrame.  Jobs that write (replays, ingests,
-schema changes, streams) place their outputs in a fresh folder under the
-session's checkpoint root (``spark.checkpoint.dir``) and never write next to
-their inputs.  Fixed parameters of the jobs (the replay clock, the report
+Each job takes a session and the folder of an environment (``<table>.parquet``
+files, or versions committed there by earlier jobs) and returns the job's result
+as a DataFrame.  Jobs that write commit their tables under ``out``, where they
+can be read back (:class:`skyledger.sources.environments.Environment`) and a
+stopped job can be resumed.  Without ``out`` they take a fresh folder under the
+session's checkpoint root (``spark.checkpoint.dir``).  They never change their
+inputs.  Fixed parameters of the jobs (the replay clock, the report
 customer, the report month) are module constants so that reruns agree.
 """
 
@@ -16,12 +18,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import calls, compare, evolution, integrity, reports, writes
+from skyledger.operators import calls, compare, customers, evolution, integrity, reports, writes
 from skyledger.operators import procedures as P
-from skyledger.plans import bulk, ingest, migrate, replay
+from skyledger.plans import batches, bulk, ingest, migrate, rebuild, replay
 from skyledger.session import new_run_dir, use_utc
+from skyledger.sources import sql_views
 from skyledger.sources.catalog import BOOKING_TABLES
-from skyledger.sources.tables import read_table, stream_path, table_path, write_table
+from skyledger.sources.environments import Environment
+from skyledger.sources.tables import stream_path, table_path, write_table
 from skyledger.streaming import calls as stream_calls
 from skyledger.streaming import summaries
 
@@ -38,7 +42,7 @@ PERIOD_YEARS = (2023, 2025)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    return Environment(spark, root).read(name)
 
 
 def customer_orders_report(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +130,7 @@ def _specs(names) -> dict:
 
 
 def _tables(spark: SparkSession, root: str, names) -> dict:
-    return {n: _t(spark, root, n) for n in names}
+    return Environment(spark, root).read_all(names)
 
 
 def _with_required(specs: dict) -> dict:
@@ -185,49 +189,49 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- bulk procedures
 
-def _publish(spark: SparkSession, root: str, procedure: str, checked: bool = False) -> dict:
+def _publish(spark: SparkSession, root: str, procedure: str, out: str | None, checked: bool | None = None) -> dict:
     use_utc(spark)
-    return bulk.publish_procedure(spark, root, new_run_dir(spark, procedure), procedure, REPLAY_NOW, checked)
+    return bulk.publish_procedure(spark, root, out or new_run_dir(spark, procedure), procedure, REPLAY_NOW, checked)
 
 
-def update_order_status(spark: SparkSession, root: str) -> DataFrame:
+def update_order_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Orders after every status-change call of the request log."""
-    return _publish(spark, root, P.UPDATE_ORDER_STATUS)["booking_order"]
+    return _publish(spark, root, P.UPDATE_ORDER_STATUS, out)["booking_order"]
 
 
-def update_available_seats(spark: SparkSession, root: str) -> DataFrame:
-    """Flights after every seat-change call (no lower limit)."""
-    return _publish(spark, root, P.UPDATE_AVAILABLE_SEATS)["flight"]
+def update_available_seats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Flights after every seat-change call; no lower limit unless the environment has the seat check."""
+    return _publish(spark, root, P.UPDATE_AVAILABLE_SEATS, out)["flight"]
 
 
-def update_available_seats_checked(spark: SparkSession, root: str) -> DataFrame:
+def update_available_seats_checked(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flights after every seat-change call, refusing calls that leave 0 seats or fewer."""
-    return _publish(spark, root, P.UPDATE_AVAILABLE_SEATS, checked=True)["flight"]
+    return _publish(spark, root, P.UPDATE_AVAILABLE_SEATS, out, checked=True)["flight"]
 
 
-def apply_discount(spark: SparkSession, root: str) -> DataFrame:
+def apply_discount(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Orders after every discount call, compounding and rounding per call."""
-    return _publish(spark, root, P.APPLY_DISCOUNT)["booking_order"]
+    return _publish(spark, root, P.APPLY_DISCOUNT, out)["booking_order"]
 
 
-def discount_audit_log(spark: SparkSession, root: str) -> DataFrame:
+def discount_audit_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Audit rows written by the discount job."""
-    return _publish(spark, root, P.APPLY_DISCOUNT)["audit"]
+    return _publish(spark, root, P.APPLY_DISCOUNT, out)["audit"]
 
 
-def discount_rejections(spark: SparkSession, root: str) -> DataFrame:
+def discount_rejections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Discount calls that were refused, with the reason."""
-    return _publish(spark, root, P.APPLY_DISCOUNT)["rejections"]
+    return _publish(spark, root, P.APPLY_DISCOUNT, out)["rejections"]
 
 
-def add_maintenance_log(spark: SparkSession, root: str) -> DataFrame:
+def add_maintenance_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Maintenance entries appended by the maintenance requests."""
-    return _publish(spark, root, P.ADD_MAINTENANCE_LOG)["maintenance_log_new_rows"]
+    return _publish(spark, root, P.ADD_MAINTENANCE_LOG, out)["maintenance_log_new_rows"]
 
 
-def record_feedback(spark: SparkSession, root: str) -> DataFrame:
+def record_feedback(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Feedback entries appended by the feedback calls."""
-    return _publish(spark, root, P.RECORD_FEEDBACK)["customer_feedback_new_rows"]
+    return _publish(spark, root, P.RECORD_FEEDBACK, out)["customer_feedback_new_rows"]
 
 
 # ----------------------------------------------------------------------------- log replay and comparison
@@ -241,17 +245,17 @@ def dedupe_call_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replay_call_log(spark: SparkSession, root: str) -> DataFrame:
+def replay_call_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replay the whole request log onto the booking tables; per-procedure call statistics."""
     use_utc(spark)
-    return replay.replay_call_log(spark, root, new_run_dir(spark, "replay_call_log"), REPLAY_NOW)
+    return replay.replay_call_log(spark, root, out or new_run_dir(spark, "replay_call_log"), REPLAY_NOW)
 
 
 def dry_run_calls(spark: SparkSession, root: str) -> DataFrame:
     """What each procedure's calls would do, and why calls would be refused; writes nothing."""
     use_utc(spark)
     tables = _tables(spark, root, replay.REPLAYED_TABLES + replay.LOOKUP_TABLES)
-    return replay.dry_run(tables, _t(spark, root, "procedure_call"), REPLAY_NOW)
+    return replay.dry_run(tables, _t(spark, root, "procedure_call"), REPLAY_NOW, Environment(spark, root).seats_checked)
 
 
 def _discounted_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -293,9 +297,9 @@ def change_report(spark: SparkSession, root: str) -> DataFrame:
 def create_promotion_table(spark: SparkSession, root: str) -> DataFrame:
     """Create the promotions table from the promotion rows that satisfy its rules."""
     use_utc(spark)
-    env = new_run_dir(spark, "create_promotion_table")
-    migrate._create_promotions(spark, root, env)
-    return spark.read.parquet(table_path(env, "promotions"))
+    versions = Environment(spark, new_run_dir(spark, "create_promotion_table")).versions
+    versions.commit(migrate.create_promotions(Environment(spark, root)))
+    return versions.read("promotions")
 
 
 def add_join_date_column(spark: SparkSession, root: str) -> DataFrame:
@@ -312,16 +316,46 @@ def add_seat_check(spark: SparkSession, root: str) -> DataFrame:
     return evolution.add_seat_check(spark, env, _t(spark, root, "flight"))
 
 
-def migrate_schema(spark: SparkSession, root: str) -> DataFrame:
+def migrate_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the versioned schema changes in order; the state of every version."""
     use_utc(spark)
-    return migrate.migrate_schema(spark, root, new_run_dir(spark, "migrate_schema"))
+    return migrate.migrate_schema(spark, root, out or new_run_dir(spark, "migrate_schema"))
 
 
-def ingest_booking_tables(spark: SparkSession, root: str) -> DataFrame:
+def ingest_booking_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the raw booking files into clean typed tables with a quarantine."""
     use_utc(spark)
-    return ingest.ingest_booking_tables(spark, root, new_run_dir(spark, "ingest_booking_tables"))
+    return ingest.ingest_booking_tables(spark, root, out or new_run_dir(spark, "ingest_booking_tables"))
+
+
+def rebuild_environment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build an environment from nothing: schema changes, checked load, replay; what became of every row and call."""
+    use_utc(spark)
+    return rebuild.rebuild_environment(spark, root, out or new_run_dir(spark, "rebuild_environment"), REPLAY_NOW)
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge customers who share an email; the removed ones with the orders and feedback that moved."""
+    use_utc(spark)
+    source = Environment(spark, root)
+    env = source.fork(out or new_run_dir(spark, "merge_duplicate_customers"))
+    tables, report = customers.merge_customers(
+        source.read("booking_customer"), source.read_all(["booking_order", "customer_feedback"]))
+    env.versions.commit(tables, env.state["meta"])
+    return report.withColumnsRenamed({"booking_order": "orders_moved", "customer_feedback": "feedback_moved"})
+
+
+def apply_calls_or_fail(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply each procedure's calls as a batch that fails as a whole; the state of every batch."""
+    use_utc(spark)
+    return batches.apply_calls_or_fail(spark, root, out or new_run_dir(spark, "apply_calls_or_fail"), REPLAY_NOW)
+
+
+def customer_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's orders, spending and feedback, from the views published to SQL users."""
+    use_utc(spark)
+    sql_views.publish(spark, root)
+    return spark.sql(sql_views.CUSTOMER_OVERVIEW)
 
 
 # ----------------------------------------------------------------------------- streams

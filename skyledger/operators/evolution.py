@@ -1,9 +1,8 @@
 """Schema changes on populated tables.
 
-An environment folder holds the booking tables plus ``_rules.parquet``: the
-columns and checks added to the declared model by schema changes.  The
-effective model of a table is the declared :class:`TableSpec` plus those
-rows, so a change is recorded without rewriting the data it applies to.
+An added column or check is recorded in the environment it applies to
+(:mod:`skyledger.sources.environments`) without rewriting any data.  Readers
+and writers take a table's rules from there.
 """
 
 from __future__ import annotations
@@ -12,52 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.integrity import BROKEN, flag_broken_rows
-from skyledger.sources.catalog import BOOKING_TABLES, JOIN_DATE, PROMOTION, SEAT_CHECK, Check, TableSpec
-from skyledger.sources.tables import read_table
+from skyledger.sources.catalog import JOIN_DATE, PROMOTION, SEAT_CHECK, Check, TableSpec
+from skyledger.sources.environments import RULES, RULES_SCHEMA, Environment
+from skyledger.sources.versions import Append
 
-RULES_SCHEMA = "table_name string, kind string, name string, column_name string, detail string"
+JOIN_DATE_RULE = ("booking_customer", "column", JOIN_DATE[0], *JOIN_DATE)
+SEAT_CHECK_RULE = ("flight", "check", SEAT_CHECK.name, SEAT_CHECK.column, SEAT_CHECK.sql)
 
 
-def rules_path(env_root: str) -> str:
-    return f"{env_root.rstrip('/')}/_rules.parquet"
+def rule_rows(spark: SparkSession, *rules: tuple) -> Append:
+    """Rules as new rows of the environment's rule table."""
+    return Append(spark.createDataFrame(list(rules), RULES_SCHEMA).coalesce(1))
 
 
-def recorded_rules(spark: SparkSession, env_root: str) -> DataFrame:
-    try:
-        return spark.read.schema(RULES_SCHEMA).parquet(rules_path(env_root))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], RULES_SCHEMA)
-        raise
-
-
-def record_rule(spark: SparkSession, env_root: str, table_name: str, kind: str, name: str, column: str,
-                detail: str) -> None:
-    """Append one rule row unless the same rule is already recorded."""
-    existing = recorded_rules(spark, env_root).where(
-        (F.col("table_name") == table_name) & (F.col("kind") == kind) & (F.col("name") == name))
-    if existing.limit(1).count():
-        return
-    row = spark.createDataFrame([(table_name, kind, name, column, detail)], RULES_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(rules_path(env_root))
+def record_rule(spark: SparkSession, env_root: str, rule: tuple) -> None:
+    """Commit one rule unless it is already recorded."""
+    env = Environment(spark, env_root)
+    if rule not in env.rules:
+        env.versions.commit({RULES: rule_rows(spark, rule)}, env.state and env.state["meta"])
 
 
 def effective_spec(spark: SparkSession, env_root: str, table_name: str) -> TableSpec:
     """Declared spec of ``table_name`` plus the columns and checks recorded in the environment."""
-    spec = BOOKING_TABLES.get(table_name) or (PROMOTION if table_name == "promotions" else None)
-    rows = recorded_rules(spark, env_root).where(F.col("table_name") == table_name).collect()
-    for r in rows:
-        if r["kind"] == "column":
-            spec = spec.with_column(r["column_name"], r["detail"])
-        elif r["kind"] == "check":
-            spec = spec.with_check(Check(r["name"], r["column_name"], r["detail"]))
-    return spec
+    return Environment(spark, env_root).spec(table_name)
 
 
 def read_current(spark: SparkSession, env_root: str, table_name: str) -> tuple[DataFrame, TableSpec]:
     """A table of the environment and the rules in force there, for reports and for writes alike."""
-    spec = effective_spec(spark, env_root, table_name)
-    return read_table(spark, env_root, table_name, spec), spec
+    env = Environment(spark, env_root)
+    return env.read(table_name), env.spec(table_name)
 
 
 def create_promotion_table(promotions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,8 +71,7 @@ def read_widened(spark: SparkSession, paths: list[str], spec: TableSpec) -> Data
 
 def add_join_date_column(spark: SparkSession, env_root: str, customers: DataFrame) -> DataFrame:
     """Record the optional ``join_date`` column of the customer table; existing rows read null."""
-    column, type_ = JOIN_DATE
-    record_rule(spark, env_root, "booking_customer", "column", column, column, type_)
+    record_rule(spark, env_root, JOIN_DATE_RULE)
     return widen(customers, effective_spec(spark, env_root, "booking_customer"))
 
 
@@ -109,7 +90,7 @@ def add_check(spark: SparkSession, env_root: str, table_name: str, df: DataFrame
     spec = effective_spec(spark, env_root, table_name)
     violations = check_violations(df, spec.key, check)
     if violations.limit(1).count() == 0:
-        record_rule(spark, env_root, table_name, "check", check.name, check.column, check.sql)
+        record_rule(spark, env_root, (table_name, "check", check.name, check.column, check.sql))
     return violations
 
 

@@ -1,10 +1,11 @@
 """Versioned schema changes applied in order to a populated environment.
 
-The environment keeps ``_schema_history.parquet``: one row per applied
-version.  A run applies the versions not yet recorded, in order, and stops
-at the first one that refuses; versions after it are not attempted.  A
-refused version writes nothing.  Rerunning over the result applies nothing
-twice and reports the same states.
+The environment keeps a table of applied versions.  A run applies the versions
+not yet recorded, in order, and stops at the first one that refuses; versions
+after it are not attempted.  Each version commits what it creates, its rules
+and its history row together: a run that stops at any point leaves whole
+versions behind, and the next run goes on after them.  A refused version
+writes nothing.
 """
 
 from __future__ import annotations
@@ -16,67 +17,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import evolution
-from skyledger.sources.tables import read_table, table_path, write_table
+from skyledger.sources.catalog import SEAT_CHECK
+from skyledger.sources.environments import RULES, Environment
+from skyledger.sources.versions import Append
 
+HISTORY = "schema_history"
 HISTORY_SCHEMA = "version int, description string, applied_at timestamp"
 STATES_SCHEMA = "version int, description string, state string"
 
 
-def _create_promotions(spark: SparkSession, source_root: str, env_root: str) -> bool:
-    accepted, rejected = evolution.create_promotion_table(read_table(spark, source_root, "promotion"))
-    sources = [table_path(source_root, "promotion")]
-    write_table(accepted, env_root, "promotions", sources=sources)
-    write_table(rejected, env_root, "promotions_rejected", sources=sources)
-    return True
+def create_promotions(source: Environment) -> dict:
+    """The promotions table, filled with the promotion rows that satisfy its rules."""
+    accepted, rejected = evolution.create_promotion_table(source.read("promotion"))
+    return {"promotions": accepted, "promotions_rejected": rejected}
 
 
-def _add_join_date(spark: SparkSession, source_root: str, env_root: str) -> bool:
-    evolution.add_join_date_column(spark, env_root, read_table(spark, source_root, "booking_customer"))
-    return True
+def add_join_date(source: Environment) -> dict:
+    return {RULES: evolution.rule_rows(source.spark, evolution.JOIN_DATE_RULE)}
 
 
-def _add_seat_check(spark: SparkSession, source_root: str, env_root: str) -> bool:
-    violations = evolution.add_seat_check(spark, env_root, read_table(spark, source_root, "flight"))
-    return violations.limit(1).count() == 0
+def add_seat_check(source: Environment) -> dict | None:
+    if evolution.check_violations(source.read("flight"), "flight_id", SEAT_CHECK).take(1):
+        return None
+    return {RULES: evolution.rule_rows(source.spark, evolution.SEAT_CHECK_RULE)}
 
 
-VERSIONS: list[tuple[int, str, Callable[[SparkSession, str, str], bool]]] = [
-    (1, "create promotion table", _create_promotions),
-    (2, "add customer join_date", _add_join_date),
-    (3, "add flight seat check", _add_seat_check),
+# Version, description, and what to commit; None refuses.
+VERSIONS: list[tuple[int, str, Callable[[Environment], dict | None]]] = [
+    (1, "create promotion table", create_promotions),
+    (2, "add customer join_date", add_join_date),
+    (3, "add flight seat check", add_seat_check),
 ]
 
 
-def history_path(env_root: str) -> str:
-    return f"{env_root.rstrip('/')}/_schema_history.parquet"
-
-
 def applied_versions(spark: SparkSession, env_root: str) -> set[int]:
-    try:
-        rows = spark.read.schema(HISTORY_SCHEMA).parquet(history_path(env_root)).select("version").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r["version"] for r in rows}
+    env = Environment(spark, env_root)
+    if HISTORY not in env.committed:
+        return set()
+    return {row["version"] for row in env.versions.read(HISTORY, env.state).select("version").collect()}
 
 
 def migrate_schema(spark: SparkSession, source_root: str, env_root: str) -> DataFrame:
-    """Apply pending versions in order; one row per version with 'applied', 'failed' or 'pending'."""
+    """Apply pending versions in order; one row per version with 'applied', 'failed' or 'pending'.
+
+    The tables are those of ``source_root``; changes are committed under
+    ``env_root``, which may be the same folder.
+    """
     done = applied_versions(spark, env_root)
+    source = Environment(spark, source_root)
     states = []
     blocked = False
     for version, description, change in VERSIONS:
         if version in done:
             states.append((version, description, "applied"))
-        elif blocked:
-            states.append((version, description, "pending"))
-        elif change(spark, source_root, env_root):
-            row = [(version, description, datetime.now(timezone.utc))]
-            spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(
-                history_path(env_root))
-            states.append((version, description, "applied"))
-        else:
-            states.append((version, description, "failed"))
+            continue
+        changed = None if blocked else change(source)
+        if changed is None:
+            states.append((version, description, "pending" if blocked else "failed"))
             blocked = True
+            continue
+        applied = spark.createDataFrame([(version, description, datetime.now(timezone.utc))], HISTORY_SCHEMA)
+        env = Environment(spark, env_root)
+        env.versions.commit({**changed, HISTORY: Append(applied.coalesce(1))}, env.state and env.state["meta"],
+                            sources=source.paths("promotion"))
+        states.append((version, description, "applied"))
     return spark.createDataFrame(states, STATES_SCHEMA).orderBy(F.col("version"))

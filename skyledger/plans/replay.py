@@ -16,15 +16,15 @@ extra part.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import procedures as P
 from skyledger.operators.calls import dedupe_call_log
+from skyledger.plans.bulk import changed_tables, run_procedure
 from skyledger.session import materialize
-from skyledger.sources.tables import check_destination, read_table, table_path
+from skyledger.sources.environments import Environment
 from skyledger.sources.versions import Append, TableVersions
 
 UNKNOWN_PROCEDURE = "unknown procedure"
@@ -36,35 +36,25 @@ class ReplayStopped(RuntimeError):
     """Raised when a replay is asked to stop after a number of segments."""
 
 
-def apply_calls(tables: dict[str, DataFrame], calls: DataFrame, now: datetime) -> tuple[dict, DataFrame]:
+def apply_calls(tables: dict[str, DataFrame], calls: DataFrame, now: datetime, seats_checked: bool = False,
+                deduped: bool = False) -> tuple[dict, DataFrame]:
     """Apply one batch of calls (lazy where possible).
 
     Returns the changed tables (updates as whole frames, appends as
     :class:`Append`) and the outcome of every call.  The procedures touch
     different tables or columns, so their jobs can be chained: the status
-    job and the discount job both read orders, and neither reads what the
+    job and the discount job both write orders, and neither reads what the
     other writes.
     """
-    calls = materialize(dedupe_call_log(calls))
-    status = P.update_order_status(tables["booking_order"], calls, deduped=True)
-    discount = P.apply_discount(status.table, tables["discount_code"], calls, tables["order_audit_log"], now,
-                                deduped=True)
-    seats = P.update_available_seats(tables["flight"], calls, deduped=True)
-    maintenance = P.add_maintenance_log(tables["flight"], tables["maintenance_log"], calls, now, deduped=True)
-    feedback = P.record_feedback(tables["booking_customer"], tables["customer_feedback"], calls, now,
-                                 deduped=True)
-    unknown = (calls.where(~F.col("procedure_name").isin(*P.PROCEDURES) | F.col("procedure_name").isNull())
-               .select("seq", "procedure_name", F.lit(UNKNOWN_PROCEDURE).alias("outcome"))
-               .distinct())
-    outcomes = reduce(DataFrame.unionByName, [status.outcomes, discount.outcomes, seats.outcomes,
-                                              maintenance.outcomes, feedback.outcomes, unknown])
-    changed = {
-        "booking_order": discount.table,
-        "flight": seats.table,
-        "maintenance_log": Append(maintenance.table),
-        "customer_feedback": Append(feedback.table),
-        "order_audit_log": Append(discount.extra["audit"]),
-    }
+    calls = calls if deduped else materialize(dedupe_call_log(calls))
+    tables, changed = dict(tables), {}
+    outcomes = (calls.where(~F.col("procedure_name").isin(*P.PROCEDURES) | F.col("procedure_name").isNull())
+                .select("seq", "procedure_name", F.lit(UNKNOWN_PROCEDURE).alias("outcome")).distinct())
+    for procedure in P.PROCEDURES:
+        result = run_procedure(tables, calls, procedure, now, seats_checked, deduped=True)
+        changed |= changed_tables(procedure, result)
+        tables["booking_order"] = changed["booking_order"]
+        outcomes = outcomes.unionByName(result.outcomes)
     return changed, outcomes
 
 
@@ -77,20 +67,12 @@ def call_statistics(outcomes: DataFrame) -> DataFrame:
                  F.count_if(F.col("outcome") == P.NO_OP).alias("no_ops")))
 
 
-def dry_run(tables: dict[str, DataFrame], calls: DataFrame, now: datetime) -> DataFrame:
+def dry_run(tables: dict[str, DataFrame], calls: DataFrame, now: datetime, seats_checked: bool = False) -> DataFrame:
     """(procedure_name, outcome, calls) the log would produce, writing no table."""
-    _, outcomes = apply_calls(tables, calls, now)
+    _, outcomes = apply_calls(tables, calls, now, seats_checked)
     return outcomes.groupBy("procedure_name", "outcome").agg(F.count(F.lit(1)).alias("calls"))
 
 
-def _start(store: TableVersions, source_root: str) -> dict:
-    state = store.latest()
-    if state is None:
-        base = {name: [table_path(source_root, name)] for name in REPLAYED_TABLES + LOOKUP_TABLES}
-        state = store.commit(base, {"last_seq": None, "segment": 0}, carry=False)
-    return state
-
-
 def replay_call_log(spark: SparkSession, source_root: str, out_root: str, now: datetime,
                     segment_width: int | None = None, stop_after: int | None = None) -> DataFrame:
     """Replay the request log in ``source_root`` onto its tables; versions go under ``out_root``.
@@ -98,13 +80,12 @@ def replay_call_log(spark: SparkSession, source_root: str, out_root: str, now: d
     ``segment_width`` splits the ``seq`` range into segments committed one by
     one (default: one segment).  ``stop_after`` stops with
     :class:`ReplayStopped` after that many segments of this run, as a crash
-    would.  Returns per-procedure statistics of all applied calls.
+    would.  The rules recorded in the environment hold for every call.
+    Returns per-procedure statistics of all applied calls.
     """
-    sources = [table_path(source_root, n) for n in REPLAYED_TABLES + LOOKUP_TABLES + ["procedure_call"]]
-    check_destination(out_root, sources)
-    store = TableVersions(spark, out_root)
-    state = _start(store, source_root)
-    calls = materialize(dedupe_call_log(read_table(spark, source_root, "procedure_call")))
+    env = Environment(spark, source_root).fork(out_root)
+    store, state = env.versions, env.state
+    calls = materialize(dedupe_call_log(env.read("procedure_call")))
     done = 0
     while True:
         last = state["meta"].get("last_seq")
@@ -119,10 +100,9 @@ def replay_call_log(spark: SparkSession, source_root: str, out_root: str, now: d
             segment = pending
         top = segment.agg(F.max("seq")).first()[0]
         tables = {name: store.read(name, state) for name in REPLAYED_TABLES + LOOKUP_TABLES}
-        changed, outcomes = apply_calls(tables, segment, now)
+        changed, outcomes = apply_calls(tables, segment, now, env.seats_checked, deduped=True)
         changed["outcomes"] = Append(outcomes)
-        state = store.commit(changed, {"last_seq": top, "segment": state["meta"].get("segment", 0) + 1},
-                             sources=sources)
+        state = store.commit(changed, {"last_seq": top, "segment": state["meta"].get("segment", 0) + 1})
         done += 1
         if stop_after is not None and done >= stop_after:
             raise ReplayStopped(f"stopped after {done} segment(s); last applied seq {top}")

@@ -48,21 +48,23 @@ def schema_problems(df: DataFrame, spec: TableSpec) -> list[str]:
 
 
 def read_table(spark: SparkSession, root: str, name: str, spec: TableSpec | None = None,
-               validate: bool = True) -> DataFrame:
+               validate: bool = True, paths: list[str] | None = None) -> DataFrame:
     """Read one table in its declared column order, checking names and types first.
 
     With a ``spec`` that a schema change has widened, files written before the
-    change read null in the new columns.
+    change read null in the new columns.  ``paths`` says where the table lies
+    if not under its own name in ``root``.
     """
+    paths = paths or [table_path(root, name)]
     added = [] if spec is None else [c for c in spec.column_names if c not in BOOKING_TABLES.get(name, spec).column_names]
     spec = spec or BOOKING_TABLES[name]
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(*paths)
     if validate:
         problems = [p for p in schema_problems(df, spec) if p not in {f"{spec.name}.{c}: missing" for c in added}]
         if problems:
             raise SchemaMismatch("; ".join(problems))
     if added:
-        df = spark.read.schema(spec.schema).parquet(table_path(root, name))
+        df = spark.read.schema(spec.schema).parquet(*paths)
     return df.select(*spec.column_names)
 
 

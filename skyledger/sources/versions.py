@@ -10,6 +10,9 @@ attempt that died simply stay unreferenced.  A version may
 reuse folders of earlier versions (unchanged tables, appended parts), so only
 what changed is written.  Nothing is ever written into a folder a committed
 version points to.
+
+Only one job at a time may commit under a root: of two that start from the same
+version, the changes of one would be missing from the other's.
 """
 
 from __future__ import annotations
@@ -45,14 +48,19 @@ class TableVersions:
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def latest(self) -> dict | None:
-        """The newest committed version: ``{'version', 'tables': {name: [paths]}, 'meta': {...}}``."""
+    def latest(self, **meta) -> dict | None:
+        """The newest committed version: ``{'version', 'tables': {name: [paths]}, 'meta': {...}}``.
+
+        With ``meta``, the newest one committed with these values.
+        """
         try:
             commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits_path)
         except Exception as exc:  # no commit folder yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
+        for name, value in meta.items():
+            commits = commits.where(F.get_json_object("meta", f"$.{name}") == F.lit(value))
         row = commits.orderBy(F.desc("version")).limit(1).collect()
         if not row:
             return None

@@ -15,7 +15,6 @@ after a restart is recognised and skipped.
 from __future__ import annotations
 
 import uuid
-
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.plans.replay import LOOKUP_TABLES, REPLAYED_TABLES, apply_calls, call_statistics
-from skyledger.sources.tables import check_destination, table_path
+from skyledger.sources.environments import Environment
+from skyledger.sources.tables import check_destination
 from skyledger.sources.versions import Append, TableVersions
 
 APPENDED = ("maintenance_log", "customer_feedback", "order_audit_log")
@@ -32,7 +32,8 @@ APPENDED = ("maintenance_log", "customer_feedback", "order_audit_log")
 def call_stream_apply(spark: SparkSession, source_root: str, calls_path: str, schema: StructType, out_root: str,
                       now: datetime, max_files: int | None = None) -> DataFrame:
     """Consume the call stream to its current end; per-procedure call statistics."""
-    base = {name: [table_path(source_root, name)] for name in REPLAYED_TABLES + LOOKUP_TABLES}
+    env = Environment(spark, source_root)
+    base = {name: env.paths(name) for name in REPLAYED_TABLES + LOOKUP_TABLES}
     check_destination(out_root, [p for paths in base.values() for p in paths] + [calls_path])
     store = TableVersions(spark, f"{out_root}/tables")
     received = f"{out_root}/received"
@@ -52,7 +53,7 @@ def call_stream_apply(spark: SparkSession, source_root: str, calls_path: str, sc
             store.commit({}, {"last_seq": last, "batch_id": batch_id})
         elif last is None or first > last:
             tables = {name: store.read(name, state) for name in REPLAYED_TABLES + LOOKUP_TABLES}
-            changed, outcomes = apply_calls(tables, new, now)
+            changed, outcomes = apply_calls(tables, new, now, env.seats_checked)
             changed["outcomes"] = Append(outcomes)
             store.commit(changed, {"last_seq": top if last is None else max(top, last), "batch_id": batch_id})
         else:
@@ -60,7 +61,7 @@ def call_stream_apply(spark: SparkSession, source_root: str, calls_path: str, sc
             every = (spark.read.parquet(received).where(F.col("batch_id") <= F.lit(batch_id))
                      .drop("batch_id", "attempt"))
             tables = {name: spark.read.parquet(*paths) for name, paths in base.items()}
-            changed, outcomes = apply_calls(tables, every, now)
+            changed, outcomes = apply_calls(tables, every, now, env.seats_checked)
             for name in APPENDED:
                 changed[name] = Append(changed[name].rows, base=base[name])
             changed["outcomes"] = Append(outcomes, base=[])
