@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import calls, compare, customers, evolution, integrity, reports, writes
 from skyledger.operators import procedures as P
-from skyledger.plans import batches, bulk, ingest, migrate, rebuild, replay
+from skyledger.plans import batches, bulk, ingest, migrate, preview, rebuild, replay
 from skyledger.session import new_run_dir, use_utc
-from skyledger.sources import sql_views
+from skyledger.sources import sql_views, text_files
 from skyledger.sources.catalog import BOOKING_TABLES
 from skyledger.sources.environments import Environment
 from skyledger.sources.tables import stream_path, table_path, write_table
+from skyledger.sources.versions import TableVersions
 from skyledger.streaming import calls as stream_calls
 from skyledger.streaming import summaries
 
@@ -322,6 +323,26 @@ def migrate_schema(spark: SparkSession, root: str, out: str | None = None) -> Da
     return migrate.migrate_schema(spark, root, out or new_run_dir(spark, "migrate_schema"))
 
 
+def dry_run_schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which existing rows and logged calls each schema change would refuse; writes nothing."""
+    use_utc(spark)
+    return preview.preview_schema_changes(Environment(spark, root)).summary
+
+
+def load_order_text(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load a text export of the orders, times as 'yyyy-MM-dd HH:mm' in UTC.
+
+    Commits the readable rows as the order table and the others as its
+    quarantine; returns every row with what could not be read.
+    """
+    use_utc(spark)
+    store = TableVersions(spark, out or new_run_dir(spark, "load_order_text"))
+    loaded = text_files.read_text(spark, path, BOOKING_TABLES["booking_order"], {"order_date": "yyyy-MM-dd HH:mm"})
+    readable, unreadable = text_files.split_readable(loaded)
+    store.commit({"booking_order": readable, "booking_order_quarantine": unreadable}, {"loaded_from": path}, sources=[path])
+    return loaded
+
+
 def ingest_booking_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the raw booking files into clean typed tables with a quarantine."""
     use_utc(spark)

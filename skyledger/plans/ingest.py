@@ -83,6 +83,14 @@ def row_counts(frames: Mapping[tuple, DataFrame], names: list[str]) -> DataFrame
                       for key, df in frames.items()])
 
 
+def counted(frames: Mapping[tuple, DataFrame], key: str, columns: list[str]) -> DataFrame:
+    """The numbers of rows of ``frames``, by (key value, column), as one row per key value; 0 where none is given."""
+    counts = row_counts(frames, [key, "_column"])
+    return counts.groupBy(key).agg(*[
+        F.coalesce(F.sum(F.when(F.col("_column") == column, F.col("row_count"))), F.lit(0)).alias(column)
+        for column in columns])
+
+
 def ingest_booking_tables(spark: SparkSession, source_root: str, out_root: str,
                           names: list[str] | None = None) -> DataFrame:
     """Run the load; one row per table: rows_read, rows_written, rows_quarantined."""
@@ -94,12 +102,10 @@ def ingest_booking_tables(spark: SparkSession, source_root: str, out_root: str,
     store = TableVersions(spark, out_root)
     state = store.commit(load_outputs(judge(raw, specs), specs), {"loaded_from": source_root}, sources=sources,
                          carry=False)
-    counts = row_counts({(name, what): df for name in names for what, df in (
+    return counted({(name, column): df for name in names for column, df in (
         ("rows_read", raw[name]), ("rows_written", store.read(name, state)),
-        ("rows_quarantined", store.read(f"{name}_quarantine", state)))}, ["table_name", "what"])
-    return counts.groupBy("table_name").agg(*[
-        F.coalesce(F.sum(F.when(F.col("what") == what, F.col("row_count"))), F.lit(0)).alias(what)
-        for what in ("rows_read", "rows_written", "rows_quarantined")])
+        ("rows_quarantined", store.read(f"{name}_quarantine", state)))},
+        "table_name", ["rows_read", "rows_written", "rows_quarantined"])
 
 
 def loaded_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:

@@ -9,6 +9,8 @@ a change, what it created and the record that it was applied appear together.
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.catalog import BOOKING_TABLES, PROMOTION, SEAT_CHECK, Check, TableSpec
@@ -68,6 +70,12 @@ class Environment:
             TableVersions(self.spark, root).commit(sources, {})
         return Environment(self.spark, root)
 
+    def with_rules(self, *rules: tuple) -> Environment:
+        """The same tables under further rules, which are recorded nowhere."""
+        preview = copy(self)
+        preview.rules = [*self.rules, *rules]
+        return preview
+
     @property
     def seats_checked(self) -> bool:
         """Whether flights must keep more than zero seats here."""
