@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.storage import saved
 
+LEAST_WORDS = 4
 WINDOW = 8
 COVERAGE = 0.4
 # An excerpt of so many words counts, however long the item is.
@@ -70,12 +71,12 @@ def _forms(text: Column) -> list[Column]:
 def item_windows(benchmark: DataFrame) -> DataFrame:
     """(item_id, at, size, form, by_form, window hash) of every run of ``WINDOW`` words of an item.
 
-    A shorter item is one window.  A window is matched as a template if it has
+    A shorter item is one window; below ``LEAST_WORDS`` words it proves no copy and has none.  A window is matched as a template if it has
     at least ``FIXED_WORDS`` words besides placeholders, else literally;
     ``by_form`` tells whether its values are open.
     """
     words = benchmark.select("item_id", *_forms(F.col("text"))).withColumn("size", F.least(F.size("typed"), F.lit(WINDOW)))
-    places = words.where("size > 0").withColumn("at", F.explode(F.sequence(F.lit(0), F.size("typed") - F.col("size"))))
+    places = words.where(F.col("size") >= LEAST_WORDS).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("typed") - F.col("size"))))
     cut = {form: F.slice(form, F.col("at") + 1, F.col("size")) for form in words.columns[1:-1]}
     told = {form: F.size(F.filter(part, lambda word: ~word.between(NUMBER, POINT))) >= FIXED_WORDS for form, part in cut.items()}
     *templates, literal = cut

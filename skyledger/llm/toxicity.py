@@ -161,11 +161,13 @@ class ToxicityModel:
     share: float
     share_without_terms: float
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Probability of the label and the ids of the examples that it rests on."""
+    def score(self, own: int | None, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
+        """Probability of the label and the ids of the examples that it rests on, never the document's ``own``."""
         if not len(terms):
             return self.share_without_terms, []
-        rows, cosines = self.index.nearest(terms, self.vocabulary.vector(terms, counts), NEIGHBOURS)
+        rows, cosines = self.index.nearest(terms, self.vocabulary.vector(terms, counts), NEIGHBOURS + 1)
+        other = self.index.ids[rows] != own
+        rows, cosines = rows[other][:NEIGHBOURS], cosines[other][:NEIGHBOURS]
         weights = cosines ** 2
         votes = (weights * self.index.toxic[rows]).sum() + PRIOR_WEIGHT * self.share
         return float(votes / (weights.sum() + PRIOR_WEIGHT)), self.index.ids[rows].tolist()
@@ -246,7 +248,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.value.score(*x) for x in model.value.vocabulary.counts(batch.column(1))]
+            counted = model.value.vocabulary.counts(batch.column(1))
+            scores = [model.value.score(own, *x) for own, x in zip(batch.column(0).to_pylist(), counted)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array([s for s, _ in scores], pa.float64()),
                  pa.array([e for _, e in scores], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])

@@ -19,27 +19,34 @@ def active_intervals(changes: DataFrame) -> DataFrame:
 
     ``until`` is exclusive and null while the entry is still active.  Repeated
     changes don't matter; of contrary changes at one moment the removal holds.
-    Changes without a date or entry are ignored.
+    Changes without a date or entry are ignored.  Entries are hosts, domains or
+    URLs, written in any of the ways that captured URLs are.
     """
     once = (changes.where("entry is not null and changed_at is not null and added is not null")
-            .groupBy("list", F.lower(F.trim("entry")).alias("entry"), "changed_at").agg(F.min("added").alias("added")))
+            .groupBy("list", F.concat_ws("/", *_host_and_path(F.col("entry"))).alias("entry"), "changed_at").agg(F.min("added").alias("added")))
     history = Window.partitionBy("list", "entry").orderBy("changed_at")
     turns = once.withColumn("before", F.lag("added", 1, False).over(history)).where("added <> before")
     return (turns.withColumn("until", F.lead("changed_at").over(history)).where("added")
             .select("list", "entry", F.col("changed_at").alias("since"), "until"))
 
 
-def url_keys(url: Column) -> Column:
-    """What list entries may name a URL by: its host, each parent domain, and host with each leading path.
+def _host_and_path(url: Column) -> tuple[Column, Column]:
+    """The host of a URL and its path's steps.
 
-    Schemes, ports, user names, queries and fragments don't count, nor does case.
+    Schemes, ports, user names, queries and fragments don't count, nor do case and
+    needless slashes.
     """
     plain = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://|[?#].*$", "")
     host = F.regexp_replace(F.regexp_replace(plain, r"/.*$", ""), r"^[^@]*@|:\d+$|\.$", "")
+    return host, F.array_remove(F.split(F.regexp_replace(plain, r"^[^/]*/?", ""), "/"), "")
+
+
+def url_keys(url: Column) -> Column:
+    """What list entries may name a URL by: its host, each parent domain, and host with each leading path."""
+    host, steps = _host_and_path(url)
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.array_remove(F.split(F.regexp_replace(plain, r"^[^/]*/?", ""), "/"), "")
     paths = F.transform(F.sequence(F.lit(0), F.size(steps)),
                         lambda n: F.concat_ws("/", host, F.array_join(F.slice(steps, 1, n), "/")))
     return F.array_remove(F.array_distinct(F.concat(domains, F.transform(paths, lambda x: F.rtrim(x, F.lit("/"))))), "")

@@ -25,10 +25,16 @@ from skyledger.session import share_package
 SHARD_ROWS = 20_000
 QUERY_ROWS = 4_096
 LEAF = 256
-DIGITS = 10
+DIGITS = 12
 RELAXATION = 1.0
 
 
+def rounded(scores: np.ndarray) -> np.ndarray:
+    """Scores to ``DIGITS`` digits of their own size, so that equal vectors tie wherever they are compared."""
+    parts, powers = np.frexp(scores)
+    return np.ldexp(parts.round(DIGITS), powers)
+
+
 class VantagePointTree:
     """A tree over the rows of ``points``, whose ids break ties."""
 
@@ -85,7 +91,7 @@ class Nearest:
         return np.sqrt(np.maximum(square, 0)) + 1e-7
 
     def offer(self, queries: np.ndarray, points: np.ndarray, ids: np.ndarray) -> None:
-        scores = (self.queries[queries] @ points.T).round(DIGITS)
+        scores = rounded(self.queries[queries] @ points.T)
         scores[self.own[queries][:, None] == ids[None, :]] = -np.inf
         if len(ids) > self.k:
             # Candidates at or above each query's k-th score here; ties at that score go to the smaller ids.
@@ -115,24 +121,23 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, relaxatio
     ``vectors`` holds vec_id (unique) and embedding; ``is_query`` is a condition
     on vec_id.  Every row but the query's own is a candidate, and ties go to the
     smaller vec_id.  Rows with a null id, and vectors that are null, zero, or
-    hold null or non-finite components, take no part; nor do vectors with
-    another number of components than most.  An empty table gives an empty
-    result.
+    hold null or non-finite components, take no part.  Vectors meet only vectors
+    with as many components.  An empty table gives an empty result.
     """
     share_package(vectors.sparkSession)
     usable = saved(usable_vectors(vectors), "vectors")
-    size = F.size("vector")
-    sizes = usable.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max("norm").alias("norm"),
-                                                   F.count_if(is_query).alias("queries"))
-    most = sizes.orderBy(F.desc("n"), "size").first()
-    n, queries, radius = (most["n"], most["queries"], most["norm"]) if most else (0, 0, 1.0)
-    usable = usable.where(size == (most["size"] if most else 0)).select("vec_id", "vector")
-    shards, blocks = max(1, -(-n // SHARD_ROWS)), max(1, -(-queries // QUERY_ROWS))
-
-    def dealt(rows: DataFrame, column: str, parts: int, other: str, copies: int) -> DataFrame:
-        """Rows dealt into ``parts`` by their id, with a copy for each part of the other side."""
-        return (rows.withColumn(column, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
+    # Each number of components has shards, blocks of queries and a greatest length of its own.
+    sizes = (usable.groupBy(F.size("vector").alias("size"))
+             .agg(F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("shards"), F.max("norm").alias("radius"),
+                  F.ceil(F.count_if(is_query) / QUERY_ROWS).alias("blocks")).where("blocks > 0"))
+    usable = usable.withColumn("size", F.size("vector")).join(sizes, "size").drop("norm")
+
+    def dealt(rows: DataFrame, column: str, parts: str, other: str, copies: str) -> DataFrame:
+        """Rows dealt into parts by their id, with a copy for each part of the other side."""
+        copied = F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies) - 1))
+        # Aliases tell the columns of the two sides apart.
+        return rows.select(F.pmod(F.xxhash64("vec_id"), F.col(parts)).alias(column), copied.alias(other),
+                           *[F.col(name).alias(name) for name in ("size", "radius", "vec_id", "vector")])
 
     def search(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or stored.empty:
@@ -140,6 +145,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, relaxatio
         stored = stored.sort_values("vec_id")
         points, ids = np.stack(stored.vector.to_numpy()), stored.vec_id.to_numpy(np.int64)
         wanted, own = np.stack(asked.vector.to_numpy()), asked.vec_id.to_numpy(np.int64)
+        radius = stored.radius.iloc[0]
         # Lengths relative to the largest, and queries of length one, which keeps their order: rounding suits vectors of any length.
         scaled = points / radius
         lift = np.sqrt(np.maximum(1 - (scaled ** 2).sum(axis=1), 0))
@@ -151,9 +157,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, relaxatio
                                  for i in range(0, len(rows), 50_000)] or [np.empty(0)])
         return pd.DataFrame({"query_id": own[rows], "vec_id": found, "score": scores})
 
-    pair = ["block", "shard"]
-    found = (dealt(usable.where(is_query), "block", blocks, "shard", shards).groupBy(*pair)
-             .cogroup(dealt(usable, "shard", shards, "block", blocks).groupBy(*pair))
+    pair = ["size", "block", "shard"]
+    found = (dealt(usable.where(is_query), "block", "blocks", "shard", "shards").groupBy(*pair)
+             .cogroup(dealt(usable, "shard", "shards", "block", "blocks").groupBy(*pair))
              .applyInPandas(search, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
