@@ -21,48 +21,35 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from skyledger.llm.storage import saved
-from skyledger.llm.tokenizer_files import forget, known_words, open_tokenizer, share_tokenizer, split_word
+from skyledger.llm.tokenizer_files import open_merger, open_tokenizer, share_tokenizer
 
 SEQUENCE_LENGTH = 2048
-CACHED = 300_000
 RANK_SLICE = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-_gap = re.compile(r"\s ").search
+# Pieces that are merged at once by a method whose time grows with the square of their length.
+LONGEST_PIECE = 500
 
+_long_gap = re.compile(rf"\s{{{LONGEST_PIECE}}}").search
 
-def _encode(library, texts: list[str]) -> list[bytes]:
-    """Token ids as little-endian unsigned 32-bit integers."""
-    encoded = library.encode_batch_fast(texts, add_special_tokens=False)
-    return [struct.pack(f"<{len(x)}I", *x.ids) for x in encoded]
 
+def token_bytes(text: str, library: Tokenizer, merger: Encoding | None) -> bytes:
+    """The token ids of a text as the tokenizer library gives them, as little-endian unsigned 32-bit integers.
 
-def token_bytes(texts: list[str], library, cache: dict[str, bytes]) -> list[bytes]:
-    """The token ids of each whole text, four bytes an id.
-
-    The byte-level tokenizer starts a new pre-token at a space that follows a
-    visible character, so the words between such spaces are encoded once and
-    kept.  A text with other runs of white space is encoded as a whole.  A full
-    cache takes new words for this call only, and any cache takes long words so.
+    ``merger`` finds the same ids several times faster.  Texts with strings of
+    special tokens, or with very long runs of visible or of white characters, are
+    left to the library.
     """
-    split = [None if _gap(text) else text.split(" ") for text in texts]
-    firsts = _encode(library, [text if words is None else words.pop(0) for text, words in zip(texts, split)])
-    missing = set().union(*filter(None, split)).difference(cache)
-    full = len(cache) >= CACHED
-    if missing:
-        parts = {word: split_word(word) for word in missing}
-        heads = list({head for head, _ in parts.values()}.difference(cache))
-        rests = list({rest for _, rest in parts.values()})
-        cache.update(zip(heads, _encode(library, [" " + head for head in heads])))
-        rest_ids = dict(zip(rests, _encode(library, rests)))
-        cache.update({word: cache[head] + rest_ids[rest] for word, (head, rest) in parts.items() if rest})
-    found = [first if words is None else first + b"".join(map(cache.__getitem__, words))
-             for first, words in zip(firsts, split)]
-    if missing:
-        forget(cache, missing.union(heads), full)
-    return found
+    if merger is None or any(special in text for special in merger.special_tokens_set) or _long_gap(text) \
+            or max(map(len, text.split()), default=0) > LONGEST_PIECE:
+        ids = library.encode(text, add_special_tokens=False).ids
+    else:
+        ids = merger.encode_ordinary(text)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def pieces(docs: DataFrame, tokenizer: Broadcast, end_id: int, length: int) -> DataFrame:
@@ -70,15 +57,14 @@ def pieces(docs: DataFrame, tokenizer: Broadcast, end_id: int, length: int) -> D
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, library = open_tokenizer(tokenizer)
-        cache = known_words("ids", key)
+        library, merger = open_tokenizer(tokenizer)[1], open_merger(tokenizer)
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 rows = []
                 texts = [text or "" for text in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), token_bytes(texts, library, cache)):
-                    ids += end
+                for doc_id, text in zip(part.column(0).to_pylist(), texts):
+                    ids = token_bytes(text, library, merger) + end
                     total = len(ids) // 4
                     low, high = 0, total % length or length
                     for piece in range(-(-total // length)):

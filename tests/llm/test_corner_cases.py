@@ -5,17 +5,22 @@ All pages, addresses, texts and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import time
 import zlib
 from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.html_text import extract_text, page_blocks
+from skyledger.llm.packing import token_bytes
+from skyledger.llm.tokenizer_files import open_merger
 from skyledger.llm.toxicity import score_toxicity
 from skyledger.llm.url_filters import filter_urls
 from skyledger.llm.vector_search import nearest_vectors
@@ -89,3 +94,16 @@ def test_a_labelled_text_is_no_evidence_for_itself(spark):
     assert all(row.doc_id not in row.evidence for row in rows)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert {row.doc_id for row in rows if row.predicted} == set(toxic)
+
+
+def test_the_fast_merger_gives_the_library_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        shared = SimpleNamespace(value=("byte", file.read()))
+    library, merger = Tokenizer.from_str(shared.value[1]), open_merger(shared)
+    rng = random.Random(6)
+    signs = list("aZé漢9٣½ \t\n\r\x0b\x0c\x1c\x1f\x85   　﻿​'.,<|>s") + ["'ll", "don't", "<|endoftext|>", "🙂", "é"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(20_000)] + ["x" * 5_000, " " * 5_000, "ab " * 9_000]
+    assert merger is not None
+    for text in texts:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert token_bytes(text, library, merger) == np.array(ids, "<u4").tobytes(), repr(text[:80])
