@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.integrity import union_all
+from skyledger.operators.ranking import broadcast_if_small
 
 
 def _same(a: Column, b: Column) -> Column:
@@ -39,16 +40,47 @@ def undo_changes(after: DataFrame, diff: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(restored.select(*after.columns))
 
 
+# Buckets of keys whose checksums are compared; one small row each, whatever the size of the table.
+KEY_BUCKETS = 1 << 20
+
+
+def in_changed_buckets(before: DataFrame, after: DataFrame, buckets: int = KEY_BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """The rows of both versions whose bucket of keys (first column) holds a difference.
+
+    A bucket's checksum is its number of rows and the sums of both halves of
+    their 64-bit hashes, the older version counted negative, so equal buckets
+    come to zero.  Only these sums are shuffled; the rows of equal buckets stay
+    where they are.
+    """
+    columns = before.columns
+    bucket = F.pmod(F.xxhash64(columns[0]), F.lit(buckets)).alias("_bucket")
+    # Hashing skips nulls, so which columns are null is hashed as well.
+    hashed = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(bucket, hashed.alias("_hash"), F.lit(sign).cast("long").alias("_sign"))
+
+    high, low = F.shiftrightunsigned("_hash", 32), F.col("_hash").bitwiseAND(F.lit(0xFFFFFFFF))
+    sums = signed(before, -1).unionByName(signed(after, 1)).groupBy("_bucket").agg(
+        F.sum("_sign").alias("_rows"), F.sum(F.col("_sign") * high).alias("_high"),
+        F.sum(F.col("_sign") * low).alias("_low"))
+    changed = broadcast_if_small(sums.where("_rows != 0 or _high != 0 or _low != 0").select("_bucket"))
+    return tuple(df.select(*columns, bucket).join(changed, "_bucket", "left_semi").select(*columns)
+                 for df in (before, after))
+
+
 def change_counts(before: DataFrame, after: DataFrame, table_name: str) -> DataFrame:
     """Rows added, removed and changed, and changed values per column, of one table.
 
-    Rows match on the first column; identical repeated rows count once.  One
-    full outer join and one aggregate compute every count in a single pass.
+    Rows match on the first column; identical repeated rows count once.  Rows
+    in buckets of equal checksums are left out first; one full outer join and
+    one aggregate then compute every count.
     """
+    before, after = in_changed_buckets(before, after.select(*before.columns))
     key = before.columns[0]
     cols = [c for c in before.columns if c != key]
     b = before.distinct().select(F.col(key).alias("_k"), F.struct(*before.columns).alias("_b"))
-    a = after.select(*before.columns).distinct().select(F.col(key).alias("_k"), F.struct(*before.columns).alias("_a"))
+    a = after.distinct().select(F.col(key).alias("_k"), F.struct(*before.columns).alias("_a"))
     j = b.join(a, "_k", "full_outer")
     matched = F.col("_b").isNotNull() & F.col("_a").isNotNull()
     diffs = {c: matched & ~_same(F.col(f"_b.{c}"), F.col(f"_a.{c}")) for c in cols}

@@ -83,3 +83,18 @@ def test_change_report_counts(spark):
     assert report[("order_audit_log", "*")].rows_added == stats["apply_discount"].accepted
     assert report[("booking_order", "*")].rows_removed == 0
     assert ("booking_order", "customer_id") not in report
+
+
+def test_only_buckets_with_differences_are_compared(spark):
+    schema = "id long, a string, b string"
+    old = [(i, "x", None) for i in range(1000)] + [(7, "x", None), (2000, None, None), (None, "n", "n")]
+    new = [(i, "x", None) for i in range(1000) if i not in (3, 5)] + [
+        (7, "x", None), (3, None, "x"), (2000, None, None), (None, "n", "n"), (3000, "new", "row")]
+    before, after = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
+    left, right = compare.in_changed_buckets(before, after)
+    # A value that moves to the next column is a difference; the repeated row 7 is none.
+    assert rows_of(left) == [(3, "x", None), (5, "x", None)]
+    assert rows_of(right) == [(3, None, "x"), (3000, "new", "row")]
+    assert rows_of(compare.change_counts(before, after, "t")) == [
+        ("t", "*", 1, 1, 1), ("t", "a", 0, 0, 1), ("t", "b", 0, 0, 1)]
+    assert rows_of(compare.change_counts(before, before, "t")) == [("t", "*", 0, 0, 0)]
