@@ -12,15 +12,16 @@ customer, the report month) are module constants so that reruns agree.
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import calls, compare, customers, evolution, integrity, reports, writes
+from skyledger.operators import calls, compare, customers, evolution, history, integrity, reports, trips, writes
 from skyledger.operators import procedures as P
-from skyledger.plans import batches, bulk, ingest, migrate, preview, rebuild, replay
+from skyledger.plans import batches, bulk, copies, ingest, migrate, preview, rebuild, replay
 from skyledger.session import new_run_dir, use_utc
 from skyledger.sources import sql_views, text_files
 from skyledger.sources.catalog import BOOKING_TABLES
@@ -120,6 +121,18 @@ def discount_usage_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.discount_usage(_t(spark, root, "order_audit_log"), _t(spark, root, "discount_code"))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first month ordered again in later months, and for how much."""
+    use_utc(spark)
+    return reports.customer_retention(_t(spark, root, "booking_customer"), _t(spark, root, "booking_order"))
+
+
+def cheapest_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest way to fly between every two cities in each month, changing flights where that helps."""
+    use_utc(spark)
+    return trips.cheapest_trips(_t(spark, root, "flight"))
+
+
 # ----------------------------------------------------------------------------- integrity
 
 ALL_TABLES = list(BOOKING_TABLES)
@@ -252,6 +265,24 @@ def replay_call_log(spark: SparkSession, root: str, out: str | None = None) -> D
     return replay.replay_call_log(spark, root, out or new_run_dir(spark, "replay_call_log"), REPLAY_NOW)
 
 
+def order_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every version of every order's status and total, as the request log made them."""
+    use_utc(spark)
+    env = Environment(spark, root)
+    store = TableVersions(spark, out or new_run_dir(spark, "order_history"))
+    orders, log = env.read("booking_order"), env.read("procedure_call")
+    statuses = P.update_order_status(orders, log).changes
+    totals = P.apply_discount(orders, env.read("discount_code"), log, env.read("order_audit_log"), REPLAY_NOW).changes
+    store.commit({"order_history": history.order_history(orders, statuses, totals)}, sources=env.paths("booking_order"))
+    return store.read("order_history")
+
+
+def orders_as_of(spark: SparkSession, root: str, out: str, seq: int) -> DataFrame:
+    """The whole order table as it stood after call ``seq``, from the history written under ``out``."""
+    use_utc(spark)
+    return history.orders_as_of(_t(spark, root, "booking_order"), TableVersions(spark, out).read("order_history"), seq)
+
+
 def dry_run_calls(spark: SparkSession, root: str) -> DataFrame:
     """What each procedure's calls would do, and why calls would be refused; writes nothing."""
     use_utc(spark)
@@ -366,6 +397,18 @@ def merge_duplicate_customers(spark: SparkSession, root: str, out: str | None =
     return report.withColumnsRenamed({"booking_order": "orders_moved", "customer_feedback": "feedback_moved"})
 
 
+def mask_environment(spark: SparkSession, root: str, out: str | None = None,
+                     secret: bytes | None = None) -> DataFrame:
+    """Copy an environment for testing with customers' personal data replaced; the copy's customers.
+
+    The same ``secret`` always gives the same replacements.  Without one, a
+    random secret is used once and forgotten.
+    """
+    use_utc(spark)
+    return copies.mask_environment(spark, root, out or new_run_dir(spark, "mask_environment"),
+                                   secret or secrets.token_bytes(32))
+
+
 def apply_calls_or_fail(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply each procedure's calls as a batch that fails as a whole; the state of every batch."""
     use_utc(spark)

@@ -63,11 +63,13 @@ class JobResult:
     ``table``: the table as it ends up (updates) or the new rows (appends).
     ``outcomes``: (seq, procedure_name, outcome) for every distinct call.
     ``extra``: further outputs, such as the discount audit rows.
+    ``changes``: (seq, order_id, value) each accepted call on an order gave it.
     """
 
     table: DataFrame
     outcomes: DataFrame
     extra: dict[str, DataFrame] = field(default_factory=dict)
+    changes: DataFrame | None = None
 
     @property
     def rejected(self) -> DataFrame:
@@ -117,7 +119,9 @@ def update_order_status(orders: DataFrame, calls: DataFrame, deduped: bool = Fal
              .withColumn("status", F.when(F.col("_last").isNotNull(), F.col("_last.status"))
                          .otherwise(F.col("status")))
              .select(*orders.columns))
-    return JobResult(table, _outcomes(j, UPDATE_ORDER_STATUS))
+    changes = (j.where(F.col("outcome") == ACCEPTED)
+               .select("seq", "order_id", fit_to_limit("new_status", 20).alias("value")))
+    return JobResult(table, _outcomes(j, UPDATE_ORDER_STATUS), changes=changes)
 
 
 # ----------------------------------------------------------------------------- seats
@@ -278,7 +282,8 @@ def apply_discount(orders: DataFrame, codes: DataFrame, calls: DataFrame, audit_
     rejections = (outcomes.where(F.col("outcome") != ACCEPTED).select("seq", F.col("outcome").alias("reason"))
                   .join(j.select("seq", "order_id", "discount_code"), "seq", "inner")
                   .select("seq", "order_id", "discount_code", "reason"))
-    return JobResult(table, outcomes, {"audit": audit, "rejections": rejections})
+    changes = applied.where(F.col("outcome") == ACCEPTED).select("seq", "order_id", "value")
+    return JobResult(table, outcomes, {"audit": audit, "rejections": rejections}, changes)
 
 
 # ----------------------------------------------------------------------------- appends

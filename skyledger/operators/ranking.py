@@ -77,6 +77,22 @@ def seq_position(df: DataFrame, seq: str = "seq", out: str = "position", width:
     return grouped_position(df, [], [F.floor(F.col(seq) / F.lit(width))], [F.asc(seq)], out)
 
 
+def seq_last_before(df: DataFrame, by: Sequence[str], columns: dict[str, str], seq: str = "seq",
+                    width: int = SEQ_SLICE) -> DataFrame:
+    """Add, for each of ``columns`` (name: new name), its last non-null value in earlier rows of ``by``."""
+    sliced = df.withColumn("_slice", F.floor(F.col(seq) / F.lit(width)))
+    inside = Window.partitionBy(*by, "_slice").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = sliced.groupBy(*by, "_slice").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(seq))).alias(out) for c, out in columns.items()])
+    offsets = lasts.select(*by, "_slice", *[F.last(out, ignorenulls=True).over(before).alias(f"_{out}")
+                                            for out in columns.values()])
+    local = sliced.withColumns({out: F.last(c, ignorenulls=True).over(inside) for c, out in columns.items()})
+    return (local.join(offsets, [*by, "_slice"], "inner")
+            .withColumns({out: F.coalesce(out, f"_{out}") for out in columns.values()})
+            .drop("_slice", *[f"_{out}" for out in columns.values()]))
+
+
 def seq_running_total(df: DataFrame, by: Sequence[str], value: Column, out: str, seq: str = "seq",
                       width: int = SEQ_SLICE) -> DataFrame:
     """Running sum of ``value`` per ``by`` in ``seq`` order, sliced by ``seq`` ranges."""

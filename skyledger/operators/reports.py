@@ -12,7 +12,7 @@ from __future__ import annotations
 import calendar
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import exact_mean
@@ -251,6 +251,25 @@ def monthly_sales(orders: DataFrame, flights: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue")))
 
 
+def customer_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers, orders and revenue per month of a customer's first order and months since (UTC).
+
+    Orders without a date or a known customer are left out.  They are summed
+    up per customer and month first, so the window that finds a customer's
+    first month holds no more rows than there are months.
+    """
+    month = F.trunc(F.col("order_date").cast("date"), "month")
+    monthly = (orders.where("order_date is not null and customer_id is not null")
+               .groupBy("customer_id", month.alias("month"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+               .join(customers.select("customer_id"), "customer_id", "left_semi")
+               .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id"))))
+    months_later = ((F.year("month") - F.year("first_month")) * 12 + F.month("month") - F.month("first_month"))
+    return (monthly.groupBy("first_month", months_later.cast("int").alias("months_later"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue")))
+
+
 DISCOUNT_NOTE = r"(?s)\ADiscount (.*) applied with (?:-?[0-9]+\.[0-9]{2})?% off\.\z"
 
 
@@ -363,6 +382,17 @@ FROM booking_order o LEFT JOIN flight f ON f.flight_id = o.flight_id
 GROUP BY ALL
 """
 
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (
+  SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, total_amount,
+         min(CAST(date_trunc('month', order_date) AS DATE)) OVER (PARTITION BY customer_id) AS first_month
+  FROM booking_order SEMI JOIN booking_customer USING (customer_id) WHERE order_date IS NOT NULL)
+SELECT first_month, CAST(datediff('month', first_month, month) AS INTEGER) AS months_later,
+       count(DISTINCT customer_id) AS customers, count(*) AS orders,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20, 2)) AS revenue
+FROM o GROUP BY ALL
+"""
+
 DISCOUNT_USAGE_SQL = r"""
 WITH used AS (
   SELECT regexp_extract(change_description, '^Discount (.*) applied with (-?[0-9]+\.[0-9][0-9])?% off\.$', 1, 's') AS code,

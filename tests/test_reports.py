@@ -23,6 +23,7 @@ CASES = [
     ("upcoming_flights_by_period", reports.UPCOMING_FLIGHTS_BY_PERIOD_SQL),
     ("flight_load_report", reports.FLIGHT_LOAD_SQL),
     ("route_distance_report", reports.ROUTE_DISTANCES_SQL),
+    ("customer_retention", reports.CUSTOMER_RETENTION_SQL),
     ("monthly_sales_report", reports.MONTHLY_SALES_SQL),
     ("discount_usage_report", reports.DISCOUNT_USAGE_SQL),
 ]
