@@ -1,7 +1,7 @@
 """Find the licence of every file in a tree.
 
 Sentences that speak of licensing are compared with known notices by the cosine
-of their TF-IDF vectors.  A sentence may be a line's or run over several lines of
+of their TF-IDF vectors.  An SPDX line settles a file's licence.  A sentence may be a line's or run over several lines of
 a paragraph, as in the comment at the head of a source file.  A file that states no licence itself inherits the one
 of the licence file in its nearest ancestor directory, found by joining on
 directory paths.
@@ -22,11 +22,14 @@ _SENTENCE_END = r"(?<=[.!?])\s+"
 # Lines without letters and digits part paragraphs.
 _PARAGRAPH_END = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
 _LINE_BREAK = r"\s*\n[^\p{L}\p{N}\n]*(?:(?:dnl|rem|REM)\s)?"
+# A licence identifier or an expression of several, as in "(MIT OR Apache-2.0)".
+_SPDX = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]*[A-Za-z0-9+](?: (?:OR|AND|WITH) [A-Za-z0-9.+-]*[A-Za-z0-9+])*)"
+_SPDX_VERSIONS = r"(-only|-or-later|\+)(?= |$)"
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense|notice)([.-][^/]*)?$"
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
-    """(license, notice): the library's list of licence notices."""
+    """(license, notice, extends): the library's list of licence notices."""
     return spark.sql((Path(__file__).parent / "license_notices.sql").read_text(encoding="utf-8"))
 
 
@@ -47,7 +50,8 @@ def scan_licenses(files: DataFrame, notices: DataFrame | None = None) -> DataFra
     where a licence file of the nearest ancestor directory does, else null like
     the licence.  ``stated_in`` is the path of the file that states it.  Of
     several notices in a file the most similar counts, ties going to the
-    licence's name.  Null and empty texts state nothing, rows without a path
+    licence's name; a licence that another one found in the file extends doesn't
+    count.  The first SPDX line goes before all notices.  Null and empty texts state nothing, rows without a path
     inherit nothing.  Repeated rows stay repeated, other columns are ignored, an
     empty table gives an empty result.
     """
@@ -78,8 +82,10 @@ def _folder(path: Column) -> Column:
 
 def _stated(files: DataFrame, notices: DataFrame) -> DataFrame:
     """(path, license, similarity) of the files that state a licence themselves."""
-    notices = notices.distinct().withColumn("notice_id", F.row_number().over(Window.orderBy("license", "notice")))
-    words = notices.select("notice_id", "license", F.explode(_terms(F.col("notice"))).alias("term"))
+    if "extends" not in notices.columns:
+        notices = notices.withColumn("extends", F.lit(None).cast("string"))
+    notices = notices.select("license", "notice", "extends").distinct().withColumn("notice_id", F.row_number().over(Window.orderBy("license", "notice")))
+    words = notices.select("notice_id", F.struct("license", "extends").alias("license"), F.explode(_terms(F.col("notice"))).alias("term"))
     counts = words.groupBy("notice_id", "license", "term").agg(F.count(F.lit(1)).alias("n"))
     size = notices.agg(F.count(F.lit(1)).alias("notices"))
     idf = (counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).join(F.broadcast(size))
@@ -103,5 +109,13 @@ def _stated(files: DataFrame, notices: DataFrame) -> DataFrame:
                .join(lengths, "sentence").withColumn("similarity", F.round(F.col("dot") / F.col("length"), 9))
                .where(F.col("similarity") >= SIMILARITY)
                .groupBy("sentence").agg(F.max(F.struct("similarity", "license")).alias("best")))
-    return (sentences.join(cosines, "sentence").groupBy("path").agg(F.max("best").alias("best"))
-            .select("path", "best.license", "best.similarity"))
+    noticed = sentences.join(cosines, "sentence").select("path", F.lit(False).alias("tagged"), "best.similarity", "best.license.*")
+    tag = F.regexp_replace(F.regexp_extract("text", _SPDX, 1), _SPDX_VERSIONS, "")
+    tagged = files.where("path is not null").select("path", F.lit(True).alias("tagged"), F.lit(1.0).alias("similarity"),
+                                                    tag.alias("license"), F.lit(None).cast("string").alias("extends"))
+    found = (noticed.unionByName(tagged.where("license <> ''")).groupBy("path", "license", "extends")
+             .agg(F.max(F.struct("tagged", "similarity", "license")).alias("one"))
+             .groupBy("path").agg(F.collect_list("one").alias("all"), F.collect_set("extends").alias("extended")))
+    # A tag may name a licence that the file's notices extend.
+    counted = F.filter("all", lambda one: one["tagged"] | ~F.array_contains("extended", one["license"]))
+    return found.select("path", F.array_max(counted).alias("best")).select("path", "best.license", "best.similarity")

@@ -307,6 +307,32 @@ but WITHOUT ANY WARRANTY."""
     assert {r.path: r.license for r in rows} == {"LICENSE": "MIT"} | {path: path.split("/")[0] for path, _ in files}
 
 
+def test_licenses_that_share_sentences_are_told_apart(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+"""
+    clause = """
+3. Neither the name of {} nor the names of its contributors may be used to endorse or
+   promote products derived from this software without specific prior written permission.
+"""
+    grant = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted{}."
+    files = {
+        "BSD-2-Clause/a": bsd, "BSD-3-Clause/a": bsd + clause.format("the copyright holder"), "BSD-3-Clause/b": bsd + clause.format("Example Labs"),
+        "0BSD/a": grant.format(""),
+        "ISC/a": grant.format(", provided that the above\ncopyright notice and this permission notice appear in all copies"),
+        "MIT/a": "# SPDX-License-Identifier: MIT\ncode()", "GPL-2.0/a": "/* SPDX-License-Identifier: GPL-2.0-or-later */",
+        "GPL-3.0/a": "SPDX-License-Identifier: GPL-3.0+.", "BSD-2-Clause/b": "// SPDX-License-Identifier: BSD-2-Clause\n" + bsd + clause.format("X"),
+        "MIT OR Apache-2.0/a": "// SPDX-License-Identifier: (MIT OR Apache-2.0)\n",
+        "EPL-2.0/a": " * This program and the accompanying materials are made\n * available under the terms of the Eclipse Public License 2.0\n"
+                     " * which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "GPL-3.0/b": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Everyone may copy",
+    }
+    rows = scan_licenses(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {path: path.split("/")[0] for path in files}
+
+
 def test_urls_are_judged_by_the_lists_of_their_time(spark):
     day = lambda n: datetime(2024, 1, 1 + n)
     changes = [("l", "Bad.example", day(2), True), ("l", "bad.example", day(5), False), ("l", "bad.example", day(5), True),
