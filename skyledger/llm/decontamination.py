@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import saved
+from skyledger.llm.storage import saved, saved_ids
 
 LEAST_WORDS = 4
 WINDOW = 8
@@ -133,7 +133,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     matches = matches.join(enough, ["doc_id", "item_id"], "left_semi")
 
     # Matches on one diagonal belong to one occurrence of the item.
-    said = docs.join(enough.select("doc_id").distinct(), "doc_id", "left_semi") \
+    said = docs.join(saved_ids(enough.select("doc_id"), "matched"), "doc_id", "left_semi") \
         .select("doc_id", _plain(template_words(F.col("text"), values=True)).alias("found"))
     asked = benchmark.select("item_id", template_words(F.col("text"), values=True).alias("asked"))
     occurrences = (matches.withColumn("shift", F.col("pos") - F.col("at"))

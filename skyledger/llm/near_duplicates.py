@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
 from skyledger.llm.hashing import mix, space_words, text_blocks
-from skyledger.llm.storage import saved
+from skyledger.llm.storage import saved, saved_ids
 from skyledger.session import share_package
 
 WORDS = 5
@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = saved(buckets.join(shared.where("members > 1").drop("members"), "bucket"), "buckets")
 
     # Only texts that share a bucket are read again, once, for their whole sets.
-    texts = docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = docs.join(saved_ids(buckets.select(F.col("id").alias("doc_id")), "members"), "doc_id", "left_semi")
     sets = saved(texts.select("doc_id", "text").mapInArrow(_sets, "id long, shingles binary"), "shingles")
     pairs = buckets.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     first = saved(compared(sets, pairs), "compared")

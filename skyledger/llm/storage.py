@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.ranking import broadcast_if_small
 from skyledger.session import new_run_dir
 
 
@@ -21,3 +22,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, 'llm')}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def saved_ids(df: DataFrame, name: str) -> DataFrame:
+    """The distinct rows of ``df``, saved, to pick texts by.
+
+    They are broadcast if their number allows it, so that the texts stay where
+    they are; otherwise both sides are shuffled.
+    """
+    return broadcast_if_small(saved(df.distinct(), name), reuse=False)
