@@ -14,12 +14,13 @@ from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.importance_resampling import select_by_importance
 from skyledger.llm.near_duplicates import near_duplicates
 from skyledger.llm.packing import pack_documents
-from skyledger.llm.storage import read_corpus, saved
+from skyledger.llm.storage import read_corpus, saved, saved_ids
 from skyledger.llm.toxicity import score_toxicity
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rejected ones; texts are shuffled only where the rejected ids are too many to broadcast."""
+    return docs.join(saved_ids(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
