@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from skyledger.llm.hard_negatives import mine_hard_negatives, spanning_tree
 from skyledger.llm.periodic_runs import find_runs, periodic_runs
-from skyledger.llm.simhash import simhash_duplicates
+from skyledger.llm.simhash import shared_lists, simhash_duplicates
 from skyledger.llm.streams import whole_groups
 
 
@@ -126,6 +126,11 @@ def test_a_sorted_stream_is_cut_between_groups():
         assert all(one[-1] < other[0] for one, other in zip(groups, groups[1:]))
 
 
+def test_the_index_is_never_broadcast(spark):
+    prints = spark.range(1_000).select("id", F.xxhash64("id").alias("print"))
+    assert "Broadcast" not in shared_lists(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 # ----------------------------------------------------------------------------- hard negatives
 
 def negatives_by_sorting(rows, every: int) -> set[tuple]:
