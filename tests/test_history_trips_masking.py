@@ -104,6 +104,32 @@ def test_cheapest_trips_match_following_every_chain(spark, seed):
     assert trips.cheapest_trips(table(spark, "flight", [])).count() == 0
 
 
+def test_long_trips_take_no_more_jobs_than_short_ones(spark):
+    start, jobs_run = ts(2025, 3, 1), []
+    for length in (2, 12):
+        flights = [(i, "Air", f"city {i}", f"city {i + 1}", start + timedelta(hours=2 * i), start + timedelta(hours=2 * i + 1),
+                    Decimal(-1 if i == 1 else 5), 1) for i in range(length)]
+        spark.sparkContext.setJobGroup(f"trips of {length}", "")
+        found = {(r.departure_city, r.arrival_city): (r.price, r.flights)
+                 for r in trips.cheapest_trips(table(spark, "flight", flights)).collect()}
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trips of {length}")))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(found) == length * (length + 1) // 2
+        assert found["city 0", f"city {length}"] == (5 * length - 6, length)
+    assert 0 < jobs_run[1] <= jobs_run[0] + 2
+
+
+def test_trips_cost_the_same_beyond_64_bits():
+    found = []
+    for total in (100, 10 ** 18):
+        month = trips._Month(total, 3)
+        month.origins = {"a": 0, "b": 1}
+        for number, leg in enumerate([("a", "b", 0, 1, 5), ("b", "c", 1, 2, 5), ("a", "c", 1, 3, 10)]):
+            month.fly(number, *leg)
+        found.append(sorted(month.trips()))
+    assert found[0] == found[1] == [("a", "b", 5, 1), ("a", "c", 10, 1), ("b", "c", 5, 1)]
+
+
 def test_masked_copy_behaves_like_the_original(spark, tmp_path):
     root = data_dir("odd")
     original = rows_of(Environment(spark, root).read("booking_customer"))
