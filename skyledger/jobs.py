@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import calls, compare, customers, evolution, history, integrity, reports, trips, writes
 from skyledger.operators import procedures as P
 from skyledger.plans import batches, bulk, copies, ingest, migrate, preview, rebuild, replay
-from skyledger.session import new_run_dir, use_utc
+from skyledger.session import new_run_dir, saved, use_utc
 from skyledger.sources import sql_views, text_files
 from skyledger.sources.catalog import BOOKING_TABLES
 from skyledger.sources.environments import Environment
@@ -368,7 +368,8 @@ def load_order_text(spark: SparkSession, path: str, out: str | None = None) -> D
     """
     use_utc(spark)
     store = TableVersions(spark, out or new_run_dir(spark, "load_order_text"))
-    loaded = text_files.read_text(spark, path, BOOKING_TABLES["booking_order"], {"order_date": "yyyy-MM-dd HH:mm"})
+    loaded = saved(text_files.read_text(spark, path, BOOKING_TABLES["booking_order"], {"order_date": "yyyy-MM-dd HH:mm"}),
+                   "parsed_orders")
     readable, unreadable = text_files.split_readable(loaded)
     store.commit({"booking_order": readable, "booking_order_quarantine": unreadable}, {"loaded_from": path}, sources=[path])
     return loaded

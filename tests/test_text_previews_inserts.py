@@ -53,6 +53,14 @@ def test_unreadable_fields_are_kept_with_the_reason(spark):
     assert sorted(row.order_id for row in env.versions.read("booking_order_quarantine").collect()) == [2, 3]
 
 
+def test_an_export_is_parsed_once(spark):
+    path = f"{_scratch()}/orders"
+    write_text(spark.createDataFrame([("1", "2", "3", "2024-02-29 10:05", "ok", "1", "1")],
+                                     "a string, b string, c string, d string, e string, f string, g string"), path)
+    loaded = jobs.load_order_text(spark, path, _scratch())
+    assert "Scan text" not in loaded._jdf.queryExecution().executedPlan().toString() and loaded.count() == 1
+
+
 def test_a_preview_agrees_with_the_jobs_and_records_nothing(spark):
     root = data_dir("odd")
     preview = preview_schema_changes(Environment(spark, root))
