@@ -268,6 +268,26 @@ def test_boilerplate_is_counted_over_the_whole_host(spark):
     assert len(rows) == len(pages) and all(r.text.endswith(" own") and "\n" not in r.text for r in rows)
 
 
+def test_articles_lose_what_their_host_puts_into_most_of_them_and_keep_copies(spark):
+    rng = random.Random(5)
+    note = "Read all of our stories first and subscribe to the weekly letter"
+    passage = "This passage of ten words was copied by some articles"
+
+    def own():
+        return " ".join(str(rng.random()) for _ in range(30))
+
+    copy = own()
+    texts = {("most", i): [own(), note, own()] for i in range(12)} | {("most", 12 + i): [copy, note] for i in range(5)}
+    texts |= {("some", i): [own(), passage] if i < 6 else [own()] for i in range(14)}
+    texts |= {("few", i): [own(), note] for i in range(9)} | {("copies", i): [copy, passage, f"Copy {i}"] for i in range(20)}
+    texts |= {("large", i): [own(), *([note] if i % 3 else [passage])] for i in range(1_500)}
+    pages = [(f"{host} {i}", f"http://{host}.example/{i}", "<article>" + "".join(f"<p>{text}</p>" for text in blocks) + "</article>")
+             for (host, i), blocks in texts.items()]
+    rows = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
+    assert rows == {f"{host} {i}": "\n".join(text for text in blocks if text != note or host == "few")
+                    for (host, i), blocks in texts.items()}
+
+
 def test_repeated_runs_equal_brute_force():
     rng = np.random.default_rng(7)
     words, pages = rng.integers(0, 2, 400), np.sort(rng.integers(0, 12, 400))
