@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from conftest import data_dir
+from skyledger.llm import toxicity
 from skyledger.llm.components import connected_components
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.html_text import extract_text, repeated_runs
@@ -392,3 +393,28 @@ def test_nearest_vectors_of_any_length(spark, length):
     for q in range(0, 400, 100):
         best = [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]
         assert [r.vec_id for r in found if r.query_id == q] == best
+
+
+def test_nearest_examples_equal_brute_force(monkeypatch):
+    # Few full rows and small blocks, so that both kinds of terms and passed-over blocks occur.
+    monkeypatch.setattr(toxicity, "FREQUENT_TERMS", 8)
+    monkeypatch.setattr(toxicity, "FIRST_BLOCKS", 1)
+    rng = np.random.default_rng(3)
+
+    def vector():
+        terms = np.unique((60 * rng.random(rng.integers(1, 9)) ** 2).astype(np.int64))
+        weights = rng.random(len(terms)) + 0.1
+        return terms, weights / np.sqrt((weights ** 2).sum())
+
+    examples = [vector() for _ in range(1_000)]
+    examples += examples[:50]
+    dense = np.zeros((len(examples), 60))
+    for row, (terms, weights) in enumerate(examples):
+        dense[row, terms] = weights
+    ids = rng.permutation(len(examples))
+    index = toxicity.BlockMaxIndex(examples, ids, ids % 2 == 0, 60)
+    for terms, weights in [vector() for _ in range(100)]:
+        cosines = (dense[:, terms] @ weights).round(9)
+        order = [row for row in np.lexsort((ids, -cosines)) if cosines[row] > 0][:16]
+        rows, found = index.nearest(terms, weights, 16)
+        assert index.ids[rows].tolist() == ids[order].tolist() and np.allclose(found, cosines[order])
