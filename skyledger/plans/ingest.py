@@ -29,6 +29,7 @@ from skyledger.operators.calls import collapse_copies_with_repeats
 from skyledger.operators.evolution import widen
 from skyledger.operators.integrity import BROKEN, flag_broken_rows, union_all
 from skyledger.operators.ranking import broadcast_if_small
+from skyledger.session import side_by_side
 from skyledger.sources.catalog import BOOKING_TABLES, TableSpec
 from skyledger.sources.tables import check_destination, check_part_files, read_table, table_path
 from skyledger.sources.versions import TableVersions
@@ -46,11 +47,13 @@ def judge(raw: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], follow:
 
     With ``follow``, a reference to a quarantined row breaks the reference's
     rule too.  Parents are judged before their children, so that one pass
-    reaches the rows that refer to them through any number of tables.
+    reaches the rows that refer to them through any number of tables.  Tables
+    that don't wait for each other are judged side by side.
     """
     order = TopologicalSorter({name: {fk.parent for fk in spec.foreign_keys} for name, spec in specs.items()})
     judged: dict[str, DataFrame] = {}
-    for name in order.static_order():
+
+    def judge_table(name: str) -> DataFrame:
         spec = specs[name]
         collapsed, repeated = collapse_copies_with_repeats(raw[name], spec.key)
         flagged = flag_broken_rows(raw, spec, collapsed, repeated)
@@ -62,7 +65,13 @@ def judge(raw: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], follow:
                            F.lit("foreign_key").alias("rule"), F.lit(fk.column).alias("column_name"))))
                            .otherwise(F.col(BROKEN)))
                        .drop("_gone"))
-        judged[name] = flagged
+        return flagged
+
+    order.prepare()
+    while order.is_active():
+        ready = order.get_ready()
+        judged.update(zip(ready, side_by_side(raw[ready[0]].sparkSession, judge_table, ready)))
+        order.done(*ready)
     return judged
 
 

@@ -24,6 +24,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import side_by_side
 from skyledger.sources.tables import check_destination
 
 COMMITS_SCHEMA = "version int, committed_at timestamp, tables string, meta string"
@@ -83,20 +84,22 @@ class TableVersions:
         version = (previous["version"] if previous else 0) + 1
         attempt = uuid.uuid4().hex[:12]
         paths: dict[str, list[str]] = dict(previous["tables"]) if (previous and carry) else {}
+        writes: list[tuple[DataFrame, str]] = []
         for name, value in tables.items():
             if isinstance(value, DataFrame):
                 target = self.folder(version, attempt, name)
                 check_destination(target, list(sources))
-                value.write.mode("errorifexists").parquet(target)
+                writes.append((value, target))
                 paths[name] = [target]
             elif isinstance(value, Append):
                 target = self.folder(version, attempt, name + "_part")
                 check_destination(target, list(sources))
-                value.rows.write.mode("errorifexists").parquet(target)
+                writes.append((value.rows, target))
                 earlier = value.base if value.base is not None else paths.get(name, [])
                 paths[name] = [*earlier, target]
             else:
                 paths[name] = list(value)
+        side_by_side(self.spark, lambda write: write[0].write.mode("errorifexists").parquet(write[1]), writes)
         row = [(version, datetime.now(timezone.utc), json.dumps(paths), json.dumps(meta or {}, default=str))]
         self.spark.createDataFrame(row, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
         return {"version": version, "tables": paths, "meta": meta or {}}

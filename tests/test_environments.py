@@ -8,6 +8,7 @@ from __future__ import annotations
 import tempfile
 from datetime import date
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 from conftest import call, data_dir, rows_of, seed_rows, ts, write_tables
@@ -17,6 +18,7 @@ from skyledger import jobs
 from skyledger.operators import evolution, integrity
 from skyledger.operators import procedures as P
 from skyledger.plans import batches, bulk, rebuild, replay
+from skyledger.session import side_by_side
 from skyledger.sources.catalog import BOOKING_TABLES
 from skyledger.sources.environments import Environment
 
@@ -206,3 +208,15 @@ def test_overview_of_customers_without_orders(spark):
     root = write_tables(spark, _scratch(), rows)
     got = {row.customer_id: (row.orders, row.total_ordered, row.feedback_count) for row in jobs.customer_overview(spark, root).collect()}
     assert got == {1: (2, Decimal("500.00"), 0), 2: (1, Decimal("1600.00"), 0), 3: (0, Decimal("0.00"), 0)}
+
+
+def test_jobs_run_side_by_side_and_keep_their_order(spark):
+    together = Barrier(2)
+
+    def count(n):
+        together.wait(60)
+        return spark.range(n).count()
+
+    assert side_by_side(spark, count, [3, 5]) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda n: 1 // n, [1, 0])
