@@ -18,7 +18,7 @@ from skyledger import jobs
 from skyledger.operators import evolution, integrity
 from skyledger.operators import procedures as P
 from skyledger.plans import batches, bulk, rebuild, replay
-from skyledger.session import side_by_side
+from skyledger.session import BATCH_BYTES, share_package, side_by_side
 from skyledger.sources.catalog import BOOKING_TABLES
 from skyledger.sources.environments import Environment
 
@@ -220,3 +220,10 @@ def test_jobs_run_side_by_side_and_keep_their_order(spark):
     assert side_by_side(spark, count, [3, 5]) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda n: 1 // n, [1, 0])
+
+
+def test_long_texts_reach_python_in_bounded_batches(spark):
+    share_package(spark)
+    texts = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = texts.mapInPandas(lambda parts: (part.assign(n=len(part))[["n"]][:1] for part in parts), "n long").collect()
+    assert sum(row.n for row in sizes) == 400 and max(row.n for row in sizes) * 100_000 <= 2 * BATCH_BYTES
